@@ -1,0 +1,18 @@
+"""Lookup joins whose small side is broadcast only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``row_limit`` rows.
+
+    The count is one aggregation over the small side. Beyond the limit the
+    DataFrame is returned as is and the planner uses a shuffled join.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= row_limit else df

@@ -1,0 +1,14 @@
+"""Naming parsed DataFrames as temporary views and querying them with Spark SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def sql_over_views(spark: SparkSession, views: Mapping[str, DataFrame], query: str) -> DataFrame:
+    """Register each DataFrame under its name and run ``query`` over them; Catalyst plans it as a whole."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

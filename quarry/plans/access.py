@@ -26,11 +26,12 @@ def latest_of(requests: DataFrame, k: int = LATEST_K) -> DataFrame:
 
     Identical requests each take a place. The per-address limit is applied on
     every map task before the shuffle, so a crawler address with millions of
-    lines sends only ``k`` rows per task.
+    lines sends only ``k`` rows per task. Rows whose time could not be read
+    (``ts`` NULL) may be passed in: they sort after every readable row and are
+    dropped after numbering, so each line is parsed once.
     """
-    return top_k_per_group(requests, ["ip"], [F.desc("ts"), "ts_text"], k).select(
-        "ip", F.col("pos").cast("int"), "ts", "ts_text"
-    )
+    top = top_k_per_group(requests, ["ip"], [F.desc_nulls_last("ts"), "ts_text"], k)
+    return top.where(F.col("ts").isNotNull()).select("ip", F.col("pos").cast("int"), "ts", "ts_text")
 
 
 def visit_line(latest: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three latest requests per client address."""
-    return latest_of(scan_access_log(spark, data_dir))
+    return latest_of(src.parse_access_lines(_lines(spark, data_dir)).select("ip", "ts", "ts_text"))
 
 
 def access_latest_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def latest_visits_job(lines: DataFrame, output_path: str, rejects_path: str, k:
     parsed.where(~F.col("ok")).select("file_name", "line_no", "line").write.mode("errorifexists").parquet(
         rejects_path
     )
-    latest = latest_of(parsed.where("ok").select("ip", "ts", "ts_text"), k).checkpoint(eager=True)
+    latest = latest_of(parsed.select("ip", "ts", "ts_text"), k).checkpoint(eager=True)
     write_lines(visit_line(latest).orderBy("ip", "pos").select("value"), output_path)
     return LatestVisitsOutput(latest, output_path, rejects_path)
 

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.grouping import count_by, most_frequent, sort_within_groups, top_k
+from quarry.operators.grouping import most_frequent, sort_within_groups, top_k
 from quarry.session import checkpoint_root, list_dir, path_exists, work_dir
 from quarry.sources import flights as src
-from quarry.sources.sinks import key_value_line, read_lines, write_key_value_text, write_lines
+from quarry.sources.sinks import key_value_line, write_key_value_text, write_lines
 from quarry.sources.tables import read_table
 
 ROUTE_KEYS = ("carrier", "origin", "dest")
@@ -32,8 +32,19 @@ def filter_valid_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_counts_of(lines: DataFrame) -> DataFrame:
-    """Valid lines per (carrier, origin, dest) from raw lines."""
-    return count_by(src.filter_valid_flights(src.scan_flights(lines)), ROUTE_KEYS)
+    """Valid lines per (carrier, origin, dest) from raw lines.
+
+    Each line is split once: the fields are extracted in one projection and
+    the aggregation counts only the valid lines, so no row-level filter (which
+    the optimizer would evaluate on a second copy of the split) is needed.
+    Lines with fewer than 18 fields have a NULL destination and only form
+    groups whose count is zero, which are dropped after the aggregation.
+    """
+    f = F.split(F.col("line"), ",", src.MIN_FIELDS + 1)
+    fields = lines.select(*(F.get(f, i).alias(k) for i, k in zip((src.CARRIER_FIELD, src.ORIGIN_FIELD, src.DEST_FIELD), ROUTE_KEYS)))
+    valid = F.col("dest").isNotNull() & src.is_valid_flight(F.col("carrier"), F.col("origin"), F.col("dest"))
+    counts = fields.groupBy(*ROUTE_KEYS).agg(F.count(F.when(valid, F.lit(1))).alias("n"))
+    return counts.where(F.col("n") > 0)
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 OrderSpec = Sequence[Column | str]
 
 
@@ -72,11 +74,8 @@ def number_rows(df: DataFrame, order: OrderSpec, name: str = "seq") -> DataFrame
     taken from a table with one row per partition. ``order`` must be total.
     """
     cols = _cols(order)
-    ordered = (
-        df.orderBy(*cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    ordered = materialize(
+        df.orderBy(*cols).withColumn("_pid", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
     )
     per_part = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: bounded by the partition count, not by the data.

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import degrees, vertex_count
-from quarry.session import list_dir, path_exists, write_marker
+from quarry.session import list_dir, materialize, path_exists, write_marker
 
 DAMPING = 0.85
 ROUNDS = 10
@@ -104,7 +104,7 @@ def weighted_pagerank(
     start = done[-1] if done else 0
     if start < rounds:
         parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        weights = edge_weights(edges).repartition(parts, "src").checkpoint(eager=True)
+        weights = materialize(edge_weights(edges).repartition(parts, "src"))
         for k in range(start + 1, rounds + 1):
             if k == 1:
                 ranks = first_round(weights, n, damping)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.grouping import number_rows, top_k_per_group
-from quarry.session import path_exists, work_dir
+from quarry.session import materialize, path_exists, work_dir
 from quarry.sources import access_log as src
 from quarry.sources.sinks import write_lines
 from quarry.sources.tables import read_table
@@ -83,7 +83,7 @@ def latest_visits_job(lines: DataFrame, output_path: str, rejects_path: str, k:
     parsed.where(~F.col("ok")).select("file_name", "line_no", "line").write.mode("errorifexists").parquet(
         rejects_path
     )
-    latest = latest_of(parsed.select("ip", "ts", "ts_text"), k).checkpoint(eager=True)
+    latest = materialize(latest_of(parsed.select("ip", "ts", "ts_text"), k))
     write_lines(visit_line(latest).orderBy("ip", "pos").select("value"), output_path)
     return LatestVisitsOutput(latest, output_path, rejects_path)
 

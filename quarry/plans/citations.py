@@ -12,7 +12,7 @@ from quarry.operators import graph
 from quarry.operators import pagerank as pr
 from quarry.operators.grouping import top_k
 from quarry.plans.links import unrolled_pagerank_sql
-from quarry.session import work_dir
+from quarry.session import materialize, work_dir
 from quarry.sources import papers as src
 from quarry.sources.sinks import write_row_text
 from quarry.sources.tables import read_table
@@ -83,7 +83,7 @@ def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranked(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> tuple[DataFrame, DataFrame, int]:
-    edges = _edges(spark, data_dir).checkpoint(eager=True)
+    edges = materialize(_edges(spark, data_dir))
     ranks, n = pr.weighted_pagerank(edges, state_dir or work_dir(spark, "citation-pagerank"))
     return edges, ranks, n
 
@@ -154,10 +154,10 @@ def citation_rank_job_of(lines: DataFrame, out_dir: str, state_dir: str) -> Cita
     in ``state_dir``; calling again with the same folder after a stop resumes
     from the last finished round.
     """
-    papers = src.scan_papers(lines).checkpoint(eager=True)
+    papers = materialize(src.scan_papers(lines))
     edges = src.extract_citations(papers)
     ranks, n = pr.weighted_pagerank(edges, state_dir)
-    top = top_of(label_of(_filled(edges, ranks, n), src.extract_paper_titles(papers))).checkpoint(eager=True)
+    top = materialize(top_of(label_of(_filled(edges, ranks, n), src.extract_paper_titles(papers))))
     out = CitationRankOutput(
         top.select("title", "in_degree", "score"), f"{out_dir}/top", f"{out_dir}/distribution", f"{out_dir}/edges"
     )

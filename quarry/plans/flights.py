@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.grouping import most_frequent, sort_within_groups, top_k
-from quarry.session import checkpoint_root, list_dir, path_exists, work_dir
+from quarry.session import checkpoint_root, list_dir, materialize, path_exists, work_dir
 from quarry.sources import flights as src
 from quarry.sources.sinks import key_value_line, write_key_value_text, write_lines
 from quarry.sources.tables import read_table
@@ -117,8 +117,8 @@ def top_destinations_job(lines: DataFrame, output_path: str) -> TopDestinationOu
         )
         .groupBy("status", *ROUTE_KEYS)
         .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint(eager=True)
     )
+    tallies = materialize(tallies)
     malformed = tallies.where(F.col("status") == "malformed").agg(F.sum("n")).first()[0] or 0
     modes = most_frequent(tallies.where(F.col("status") == "kept").drop("status"), GROUP_KEYS, "dest")
     write_lines(modes.select(key_value_line(GROUP_KEYS, ("dest", "n")).alias("value")), output_path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph
 from quarry.operators.pagerank import fill_missing_ranks, weighted_pagerank
-from quarry.session import work_dir
+from quarry.session import materialize, work_dir
 from quarry.sources.sinks import write_row_text
 from quarry.sources.tables import read_table
 
@@ -79,14 +79,14 @@ def sink_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link list to every mutually linked pair, written one ``a b`` line per pair."""
-    pairs = mutual_pairs(spark, data_dir).checkpoint(eager=True)
+    pairs = materialize(mutual_pairs(spark, data_dir))
     write_row_text(pairs, ["a", "b"], "space", work_dir(spark, "mutual-links"))
     return pairs
 
 
 def link_in_degree_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link list to the share of pages at each in-degree, written as ``(d,fraction)`` lines."""
-    dist = in_degree_distribution(spark, data_dir).checkpoint(eager=True)
+    dist = materialize(in_degree_distribution(spark, data_dir))
     write_row_text(dist, ["in_degree", "fraction"], "tuple", work_dir(spark, "in-degree-distribution"))
     return dist
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -84,3 +85,20 @@ def write_marker(spark: SparkSession, path: str) -> None:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(jpath, True).close()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    ``DataFrame.checkpoint`` writes the data in a second job that would
+    recompute the whole plan; caching first makes that job read the cached
+    blocks instead. The checkpoint lives in the session's checkpoint folder,
+    so lost executors do not lose it, and the physical partitioning of ``df``
+    is kept for later joins and aggregations.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import ngrams, sentences
 from quarry.operators.grouping import top_k, top_k_per_group
+from quarry.session import ship_with_tasks
 
 
 def tokenize(lines: DataFrame, keys: Sequence[str] = ("book_name", "line_no")) -> DataFrame:
@@ -90,3 +91,6 @@ def approx_top_ngrams(lines: DataFrame, n: int = 3, k: int = 10, capacity: int =
     return top_k(merged, [F.desc("est"), "ngram"], k).select(
         "ngram", F.col("est").cast("double").alias("estfrequency")
     )
+
+
+ship_with_tasks(__name__)

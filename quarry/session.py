@@ -102,3 +102,16 @@ def materialize(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the functions of a module to Python workers by value.
+
+    Pandas and Arrow functions defined in this package are then serialised
+    with their code, so executors need no installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quarry.session import path_exists
+from quarry.session import path_exists, ship_with_tasks
 from quarry.sources.access_log import parse_access_lines
 
 K = 3
@@ -83,3 +83,6 @@ def current_latest_accesses(spark: SparkSession, sink_dir: str) -> DataFrame:
     return rows.join(newest, ["ip", "version"]).select(
         "ip", "pos", F.timestamp_micros("ts_us").alias("ts"), "ts_text"
     )
+
+
+ship_with_tasks(__name__)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
     """Each directed ``(src, dst)`` once; self-loops kept."""
@@ -51,13 +53,25 @@ def degrees(edges: DataFrame, id_col: str = "id") -> DataFrame:
     )
 
 
+def degree_table(edges: DataFrame, id_col: str = "id") -> tuple[DataFrame, int]:
+    """Materialised ``(id, in_degree, out_degree)`` of every vertex, and N.
+
+    Every vertex is an endpoint, so it has a row here; N is the row count.
+    One aggregation over the endpoints replaces separate passes for the
+    vertex set, the in-degrees and the out-degrees.
+    """
+    table = materialize(degrees(edges, id_col))
+    return table, table.count()
+
+
 def degree_distribution(degree_rows: DataFrame, degree_col: str, n_vertices: int) -> DataFrame:
-    """Share of all ``n_vertices`` at each degree value present in ``degree_rows``.
+    """Share of all ``n_vertices`` at each degree value of ``degree_rows`` above zero.
 
-    Vertices with degree zero have no row, so the fractions may sum to less
-    than one. ``n_vertices`` is a scalar, so no join with a total is needed.
+    Vertices with degree zero are in N but in no row, so the fractions may
+    sum to less than one. ``n_vertices`` is a scalar, so no join with a total
+    is needed.
     """
-    return degree_rows.groupBy(degree_col).agg(
+    return degree_rows.where(F.col(degree_col) > 0).groupBy(degree_col).agg(
         (F.count(F.lit(1)) / F.lit(float(n_vertices))).alias("fraction")
     )
 

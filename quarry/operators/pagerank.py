@@ -33,10 +33,14 @@ DAMPING = 0.85
 ROUNDS = 10
 
 
-def edge_weights(edges: DataFrame) -> DataFrame:
-    """``(src, dst, weight)`` for every source and each distinct target that has outgoing edges."""
+def edge_weights(edges: DataFrame, degree_rows: DataFrame | None = None) -> DataFrame:
+    """``(src, dst, weight)`` for every source and each distinct target that has outgoing edges.
+
+    ``degree_rows`` may pass in the ``(id, in_degree, out_degree)`` table of
+    ``edges`` when it is already computed.
+    """
     m = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("m"))
-    deg = degrees(edges).where(F.col("out_degree") > 0).select(
+    deg = (degrees(edges) if degree_rows is None else degree_rows).where(F.col("out_degree") > 0).select(
         F.col("id").alias("dst"),
         F.col("in_degree").cast("double").alias("i_deg"),
         F.col("out_degree").cast("double").alias("o_deg"),
@@ -87,24 +91,27 @@ def weighted_pagerank(
     rounds: int = ROUNDS,
     damping: float = DAMPING,
     partitions: int | None = None,
+    degree_rows: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Run ``rounds`` rounds and return ``(ranks, N)``; ``ranks`` has columns ``(id, score)``.
 
     Round ``k`` is stored as Parquet in ``state_dir/round=k``. When the
     folder already holds finished rounds (after a stop), the run resumes from
-    the last of them instead of starting again.
+    the last of them instead of starting again. ``degree_rows`` may pass in
+    the materialised ``(id, in_degree, out_degree)`` table of ``edges``; its
+    row count is N.
     """
     spark = edges.sparkSession
     edges = edges.select("src", "dst")
     n = _stored_vertex_count(spark, state_dir)
     if n is None:
-        n = vertex_count(edges)
+        n = vertex_count(edges) if degree_rows is None else degree_rows.count()
         write_marker(spark, f"{state_dir}/n_vertices={n}")
     done = [k for k in _finished_rounds(spark, state_dir) if k <= rounds]
     start = done[-1] if done else 0
     if start < rounds:
         parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        weights = materialize(edge_weights(edges).repartition(parts, "src"))
+        weights = materialize(edge_weights(edges, degree_rows).repartition(parts, "src"))
         for k in range(start + 1, rounds + 1):
             if k == 1:
                 ranks = first_round(weights, n, damping)

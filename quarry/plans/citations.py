@@ -83,9 +83,15 @@ def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranked(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """Edges, final ranks and N; ``edges`` is returned as the in-degree table ``(id, in_degree)``."""
     edges = materialize(_edges(spark, data_dir))
-    ranks, n = pr.weighted_pagerank(edges, state_dir or work_dir(spark, "citation-pagerank"))
-    return edges, ranks, n
+    deg, n = graph.degree_table(edges)
+    ranks, _ = pr.weighted_pagerank(edges, state_dir or work_dir(spark, "citation-pagerank"), degree_rows=deg)
+    return _cited(deg), ranks, n
+
+
+def _cited(deg: DataFrame) -> DataFrame:
+    return deg.where(F.col("in_degree") > 0).select("id", "in_degree")
 
 
 def weighted_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +100,8 @@ def weighted_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.select(F.col("id").alias("paper_id"), "score")
 
 
-def _filled(edges: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
-    return pr.fill_missing_ranks(ranks, graph.in_degrees(edges), n).withColumnRenamed("id", "paper_id")
+def _filled(in_deg: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
+    return pr.fill_missing_ranks(ranks, in_deg, n).withColumnRenamed("id", "paper_id")
 
 
 def fill_missing_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,15 +132,10 @@ def top_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_of(label_ranks(spark, data_dir))
 
 
-def degree_distribution_of(edges: DataFrame, n: int) -> DataFrame:
-    """Share of all citation vertices at each in-degree, repeats counted."""
-    return graph.degree_distribution(graph.in_degrees(edges), "in_degree", n)
-
-
 def citation_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of all citation vertices at each in-degree."""
-    edges = _edges(spark, data_dir)
-    return degree_distribution_of(edges, graph.vertex_count(edges))
+    deg, n = graph.degree_table(_edges(spark, data_dir))
+    return graph.degree_distribution(deg, "in_degree", n)
 
 
 @dataclass
@@ -156,13 +157,14 @@ def citation_rank_job_of(lines: DataFrame, out_dir: str, state_dir: str) -> Cita
     """
     papers = materialize(src.scan_papers(lines))
     edges = src.extract_citations(papers)
-    ranks, n = pr.weighted_pagerank(edges, state_dir)
-    top = materialize(top_of(label_of(_filled(edges, ranks, n), src.extract_paper_titles(papers))))
+    deg, n = graph.degree_table(edges)
+    ranks, _ = pr.weighted_pagerank(edges, state_dir, degree_rows=deg)
+    top = materialize(top_of(label_of(_filled(_cited(deg), ranks, n), src.extract_paper_titles(papers))))
     out = CitationRankOutput(
         top.select("title", "in_degree", "score"), f"{out_dir}/top", f"{out_dir}/distribution", f"{out_dir}/edges"
     )
     write_row_text(top.orderBy("pos"), ["title", "in_degree", "score"], "tuple", out.top_path)
-    write_row_text(degree_distribution_of(edges, n), ["in_degree", "fraction"], "tuple", out.distribution_path)
+    write_row_text(graph.degree_distribution(deg, "in_degree", n), ["in_degree", "fraction"], "tuple", out.distribution_path)
     write_row_text(edges, ["src", "dst"], "tuple", out.edges_path)
     return out
 

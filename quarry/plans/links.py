@@ -23,9 +23,8 @@ def distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every endpoint id with the vertex count N on every row."""
-    edges = _edges(spark, data_dir)
-    n = graph.vertex_count(edges)
-    return graph.vertices(edges).select("id", F.lit(n).cast("long").alias("n_vertices"))
+    ids = materialize(graph.vertices(_edges(spark, data_dir)))
+    return ids.select("id", F.lit(ids.count()).cast("long").alias("n_vertices"))
 
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,14 +39,14 @@ def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of all vertices at each in-degree over distinct links."""
-    edges = _edges(spark, data_dir)
-    return graph.degree_distribution(graph.in_degrees(graph.distinct_edges(edges)), "in_degree", graph.vertex_count(edges))
+    deg, n = graph.degree_table(distinct_edges(spark, data_dir))
+    return graph.degree_distribution(deg, "in_degree", n)
 
 
 def out_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of all vertices at each out-degree over distinct links."""
-    edges = _edges(spark, data_dir)
-    return graph.degree_distribution(graph.out_degrees(graph.distinct_edges(edges)), "out_degree", graph.vertex_count(edges))
+    deg, n = graph.degree_table(distinct_edges(spark, data_dir))
+    return graph.degree_distribution(deg, "out_degree", n)
 
 
 def reciprocal_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +93,9 @@ def link_in_degree_distribution_job(spark: SparkSession, data_dir: str) -> DataF
 def link_weighted_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rounds of weighted PageRank on the link graph (repeats kept); every page with incoming links."""
     edges = _edges(spark, data_dir)
-    ranks, n = weighted_pagerank(edges, work_dir(spark, "link-pagerank"))
-    return fill_missing_ranks(ranks, graph.in_degrees(edges), n)
+    deg, n = graph.degree_table(edges)
+    ranks, _ = weighted_pagerank(edges, work_dir(spark, "link-pagerank"), degree_rows=deg)
+    return fill_missing_ranks(ranks, deg.where(F.col("in_degree") > 0).select("id", "in_degree"), n)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -135,6 +135,7 @@ def route_top_destination_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLIGHT_COLUMNS = ("file_name", "line_no", "year", "month", "carrier", "origin", "dest")
+LINES_PER_WRITE_TASK = 1 << 20
 
 
 @dataclass
@@ -178,9 +179,15 @@ def ingest_flight_files(
         return IngestReport([], table_path, rejects_path)
 
     def store(df: DataFrame, path: str) -> None:
+        # One shuffle on (file, block of line numbers): every task holds at most
+        # one block of one file, however large the file, and all copies of a
+        # line meet in one task, where they are dropped without another shuffle.
+        block = F.floor(F.col("line_no") / F.lit(LINES_PER_WRITE_TASK)).alias("_block")
         (
-            df.dropDuplicates(["file_name", "line_no"])
-            .repartition("file_name")
+            df.select("*", block)
+            .repartition("file_name", "_block")
+            .dropDuplicates(["file_name", "_block", "line_no"])
+            .drop("_block")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_name")
@@ -204,6 +211,18 @@ def flight_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_flights_table(spark, f"{base}/flights")
 
 
+def carrier_monthly_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid flight lines per (year, month, carrier), one aggregation over the raw lines.
+
+    Year and month are fields 0 and 1 when they are whole numbers, else NULL
+    (such lines still count, under a NULL year or month).
+    """
+    typed = src.typed_flight_rows(_lines(spark, data_dir))
+    return typed.groupBy("year", "month", "carrier").agg(
+        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("n")
+    ).where(F.col("n") > 0)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 SCAN_FLIGHTS_SQL = """
@@ -257,3 +276,13 @@ FROM (SELECT file_name, line_no, string_split(line, ',') AS f FROM flight_lines)
 WHERE len(f) >= 18
   AND NOT (f[18] IN ('NA', 'Dest', ' ') OR f[17] = ' ' OR f[9] IN ('NA', ' '))
 """
+
+CARRIER_MONTHLY_FLIGHTS_SQL = """
+SELECT CASE WHEN regexp_matches(f[1], '^[0-9]+$') THEN TRY_CAST(f[1] AS INTEGER) END AS year,
+       CASE WHEN regexp_matches(f[2], '^[0-9]+$') THEN TRY_CAST(f[2] AS INTEGER) END AS month,
+       f[9] AS carrier, count(*)::BIGINT AS n
+FROM (SELECT string_split(line, ',') AS f FROM flight_lines)
+WHERE len(f) >= 18
+  AND NOT (f[18] IN ('NA', 'Dest', ' ') OR f[17] = ' ' OR f[9] IN ('NA', ' '))
+GROUP BY ALL
+"""

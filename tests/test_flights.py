@@ -58,6 +58,7 @@ def test_empty_strings_and_case_pass(spark):
         (plan.sink_key_value_text, plan.SINK_KEY_VALUE_TEXT_SQL),
         (plan.route_top_destination_job, plan.MOST_FREQUENT_DEST_SQL),
         (plan.flight_files_ingest, plan.FLIGHT_FILES_INGEST_SQL),
+        (plan.carrier_monthly_flights, plan.CARRIER_MONTHLY_FLIGHTS_SQL),
     ],
 )
 def test_against_sql(spark, sf_dir, query, sql):

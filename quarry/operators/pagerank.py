@@ -23,6 +23,8 @@ folder; a later call with the same folder resumes after the last one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,12 +72,16 @@ def next_round(weights: DataFrame, ranks: DataFrame, n: int, damping: float = DA
     )
 
 
-def _finished_rounds(spark: SparkSession, state_dir: str) -> list[int]:
-    done = []
-    for name in list_dir(spark, state_dir):
+RANK_SCHEMA = "id {id_type}, score double"
+
+
+def _finished_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    """Folder of a committed write for each finished round (Spark writes ``_SUCCESS`` last)."""
+    done: dict[int, str] = {}
+    for name in sorted(list_dir(spark, state_dir)):
         if name.startswith("round=") and path_exists(spark, f"{state_dir}/{name}/_SUCCESS"):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
+            done.setdefault(int(name.split("=", 1)[1].split("-", 1)[0]), f"{state_dir}/{name}")
+    return done
 
 
 def _stored_vertex_count(spark: SparkSession, state_dir: str) -> int | None:
@@ -95,7 +101,7 @@ def weighted_pagerank(
 ) -> tuple[DataFrame, int]:
     """Run ``rounds`` rounds and return ``(ranks, N)``; ``ranks`` has columns ``(id, score)``.
 
-    Round ``k`` is stored as Parquet in ``state_dir/round=k``. When the
+    Round ``k`` is stored as Parquet in a new folder ``state_dir/round=k-<id>``. When the
     folder already holds finished rounds (after a stop), the run resumes from
     the last of them instead of starting again. ``degree_rows`` may pass in
     the materialised ``(id, in_degree, out_degree)`` table of ``edges``; its
@@ -107,8 +113,9 @@ def weighted_pagerank(
     if n is None:
         n = vertex_count(edges) if degree_rows is None else degree_rows.count()
         write_marker(spark, f"{state_dir}/n_vertices={n}")
-    done = [k for k in _finished_rounds(spark, state_dir) if k <= rounds]
-    start = done[-1] if done else 0
+    done = _finished_rounds(spark, state_dir)
+    start = max([k for k in done if k <= rounds], default=0)
+    schema = RANK_SCHEMA.format(id_type=edges.schema["src"].dataType.simpleString())
     if start < rounds:
         parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         weights = materialize(edge_weights(edges, degree_rows).repartition(parts, "src"))
@@ -116,10 +123,11 @@ def weighted_pagerank(
             if k == 1:
                 ranks = first_round(weights, n, damping)
             else:
-                previous = spark.read.parquet(f"{state_dir}/round={k - 1}")
-                ranks = next_round(weights, previous, n, damping)
-            ranks.write.mode("overwrite").parquet(f"{state_dir}/round={k}")
-    return spark.read.parquet(f"{state_dir}/round={rounds}"), n
+                ranks = next_round(weights, spark.read.schema(schema).parquet(done[k - 1]), n, damping)
+            # Each attempt writes a new folder, so a half-written earlier attempt is left untouched.
+            done[k] = f"{state_dir}/round={k}-{uuid.uuid4().hex[:8]}"
+            ranks.write.parquet(done[k])
+    return spark.read.schema(schema).parquet(done[rounds]), n
 
 
 def fill_missing_ranks(ranks: DataFrame, in_deg: DataFrame, n: int, damping: float = DAMPING) -> DataFrame:

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators.grouping import most_frequent, sort_within_groups, top_k
-from quarry.session import checkpoint_root, list_dir, materialize, path_exists, work_dir
+from quarry.session import checkpoint_root, materialize, path_exists, work_dir
 from quarry.sources import flights as src
 from quarry.sources.sinks import key_value_line, write_key_value_text, write_lines
 from quarry.sources.tables import read_table
+from quarry.sources.versioned import append_load, latest_loads, read_latest
 
 ROUTE_KEYS = ("carrier", "origin", "dest")
 GROUP_KEYS = ("carrier", "origin")
@@ -147,11 +149,25 @@ class IngestReport:
     rejects_path: str
 
 
-def _stored_files(spark: SparkSession, table_path: str) -> list[str]:
-    from urllib.parse import unquote
-
-    prefix = "file_name="
-    return [unquote(n[len(prefix):]) for n in list_dir(spark, table_path) if n.startswith(prefix)]
+FLIGHT_SCHEMA = T.StructType(
+    [
+        T.StructField("line_no", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("carrier", T.StringType()),
+        T.StructField("origin", T.StringType()),
+        T.StructField("dest", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+    ]
+)
+REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+    ]
+)
 
 
 def ingest_flight_files(
@@ -160,16 +176,17 @@ def ingest_flight_files(
     """Load raw flight lines into a typed flights table partitioned by source file.
 
     Only files not yet in the table are loaded (all files in ``lines`` when
-    ``reload``). Each file's rows replace that file's partition (dynamic
-    partition overwrite), so rerunning after a stop, or loading a file again,
-    leaves exactly one row per ``(file_name, line_no)``. Invalid lines go to
-    the reject table with a reason; rejects are written before rows, so a file
-    present in the table always has its rejects stored.
+    ``reload``). Each call appends one new load of its files; readers take
+    the newest finished load of each file, so rerunning after a stop, or
+    loading a file again, leaves exactly one row per ``(file_name, line_no)``
+    and deletes nothing. Invalid lines go to the reject table with a reason;
+    rejects are written before rows, so a file present in the table always
+    has its rejects stored.
     """
     spark = lines.sparkSession
     pending = lines
     if not reload:
-        stored = _stored_files(spark, table_path)
+        stored = sorted(latest_loads(spark, table_path, "file_name"))
         if stored:
             done = spark.createDataFrame([(n,) for n in stored], "file_name string")
             pending = lines.join(done, "file_name", "left_anti")
@@ -183,25 +200,27 @@ def ingest_flight_files(
         # one block of one file, however large the file, and all copies of a
         # line meet in one task, where they are dropped without another shuffle.
         block = F.floor(F.col("line_no") / F.lit(LINES_PER_WRITE_TASK)).alias("_block")
-        (
+        deduped = (
             df.select("*", block)
             .repartition("file_name", "_block")
             .dropDuplicates(["file_name", "_block", "line_no"])
             .drop("_block")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(path)
         )
+        append_load(deduped, path, "file_name")
 
-    store(typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"), rejects_path)
-    store(typed.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS), table_path)
+    store(typed.where(F.col("reason").isNotNull()).select(*(f.name for f in REJECT_SCHEMA.fields)), rejects_path)
+    store(typed.where(F.col("reason").isNull()).select(*(f.name for f in FLIGHT_SCHEMA.fields)), table_path)
     return IngestReport(sorted(new_files), table_path, rejects_path)
 
 
 def read_flights_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The typed flights table in its column order."""
-    return spark.read.parquet(table_path).select(*FLIGHT_COLUMNS)
+    """The typed flights table (newest load of every file) in its column order."""
+    return read_latest(spark, table_path, "file_name", FLIGHT_SCHEMA).select(*FLIGHT_COLUMNS)
+
+
+def read_rejects_table(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """The rejected flight lines with their reason (newest load of every file)."""
+    return read_latest(spark, rejects_path, "file_name", REJECT_SCHEMA).select("file_name", "line_no", "line", "reason")
 
 
 def flight_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,5 +99,5 @@ def test_ingest_is_idempotent_and_incremental(spark, tmp_path):
     plan.ingest_flight_files(first, table, rejects, reload=True)
     got = rows_of(plan.read_flights_table(spark, table))
     assert got == [("f.csv", 1, 2019, 7, "XA", "AAA", "BBB"), ("g.csv", 1, 2019, 7, "XB", "CCC", "DDD")]
-    reasons = sorted((r.line_no, r.reason) for r in spark.read.parquet(rejects).collect())
+    reasons = sorted((r.line_no, r.reason) for r in plan.read_rejects_table(spark, rejects).collect())
     assert reasons == [(2, "short_line"), (3, "missing_value")]

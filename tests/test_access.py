@@ -18,6 +18,7 @@ def lines_df(spark, lines):
 
 
 def req(ip, when):
+    """A made-up access-log line for the tests (private addresses only)."""
     return f'{ip} - - [{when}] "GET / HTTP/1.1" 200 12'
 
 

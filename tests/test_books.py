@@ -22,6 +22,7 @@ def test_small_case(spark):
 
 
 def test_word_rules(spark):
+    # Made-up lines exercising the word rules.
     df = lines_df(spark, ["Don't be WELL-MET at 3.5 o’clock -- “quoted” a--b end.", "?!", "Élan vital! Ça va?"])
     got = {r.line_no: r.sentences for r in ng.tokenize(df).collect()}
     assert got[1] == [["don't", "be", "well-met", "at", "3.5", "o’clock", "quoted", "a", "b", "end"]]

@@ -12,6 +12,7 @@ from quarry.operators import pagerank as pr
 from quarry.plans import citations as plan
 from quarry.sources import papers as src
 
+# Made-up citation records for the tests.
 RECORDS = """#*Alpha
 #indexA
 #%B

@@ -17,6 +17,7 @@ def lines_df(spark, lines):
 
 
 def flight_line(carrier, origin, dest, tail="N1"):
+    """A made-up 19-field export line for the tests."""
     fields = ["2019", "7", "1", "1", "1", "1", "1", "1", carrier, "1", tail, "1", "1", "1", "1", "1", origin, dest, "1"]
     return ",".join(fields)
 

@@ -18,6 +18,7 @@ def lists_df(spark, lines):
 
 
 def test_small_case(spark):
+    # Made-up watch lists and titles.
     users = lists_df(spark, ["1\t10#11#12#99", "2\t10#10#11#99", "3\t12#"])
     titles = lists_df(spark, ["10#Red", "11#Blue#x", "12#Red"])
     ui, t = src.scan_user_items(users), src.scan_item_titles(titles)

@@ -102,3 +102,22 @@ def test_ingest_is_idempotent_and_incremental(spark, tmp_path):
     assert got == [("f.csv", 1, 2019, 7, "XA", "AAA", "BBB"), ("g.csv", 1, 2019, 7, "XB", "CCC", "DDD")]
     reasons = sorted((r.line_no, r.reason) for r in plan.read_rejects_table(spark, rejects).collect())
     assert reasons == [(2, "short_line"), (3, "missing_value")]
+
+
+def test_job_reads_every_file_of_a_folder(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # Two made-up monthly files, one with a header, a short line and a marker row.
+    header = ",".join(["Year", "Month"] + ["x"] * 6 + ["UniqueCarrier"] + ["x"] * 7 + ["Origin", "Dest", "x"])
+    (folder / "ontime_2019_07_000.csv").write_text(
+        "\n".join([header, flight_line("XA", "AAA", "BBB"), "1,2,3", flight_line("XA", "AAA", "NA")]) + "\n"
+    )
+    (folder / "ontime_2019_08_000.csv").write_text(flight_line("XA", "AAA", "CCC") + "\n" + flight_line("XA", "AAA", "CCC") + "\n")
+    from quarry.sources.text_lines import scan_text_lines
+
+    out = plan.top_destinations_job(scan_text_lines(spark, str(folder)), str(tmp_path / "out"))
+    assert out.malformed_lines == 1
+    assert rows_of(out.rows) == [("XA", "AAA", "CCC", 2)]
+    assert [r.value for r in spark.read.text(out.output_path).collect()] == ["XA AAA\tCCC 2"]
+    with pytest.raises(FileExistsError):
+        plan.top_destinations_job(scan_text_lines(spark, str(folder)), out.output_path)

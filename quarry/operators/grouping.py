@@ -72,6 +72,7 @@ def number_rows(df: DataFrame, order: OrderSpec, name: str = "seq") -> DataFrame
     ``monotonically_increasing_id`` counts rows in sorted order; each
     partition's offset is the number of rows in the partitions before it,
     taken from a table with one row per partition. ``order`` must be total.
+    The rows come out in numbering order, so they can be written as they are.
     """
     cols = _cols(order)
     ordered = materialize(
@@ -86,9 +87,10 @@ def number_rows(df: DataFrame, order: OrderSpec, name: str = "seq") -> DataFrame
         ).alias("_off"),
     )
     local = F.col("_rid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    # The broadcast join keeps the sorted side's partitions and row order, so
+    # the result is already in ``name`` order: partition i holds the i-th range.
     return (
         ordered.join(F.broadcast(offsets), "_pid")
         .withColumn(name, F.col("_off") + local + 1)
         .drop("_pid", "_rid", "_off")
-        .orderBy(name)
     )

@@ -57,7 +57,7 @@ def latest_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_latest_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest requests as ``ip<TAB>[time]`` lines in address order; return them numbered."""
     numbered = number_rows(visit_line(latest_accesses(spark, data_dir)), ["ip", "pos"], "seq")
-    write_lines(numbered.orderBy("seq").select("value"), work_dir(spark, "latest-accesses-text"))
+    write_lines(numbered.select("value"), work_dir(spark, "latest-accesses-text"))
     return numbered.select("seq", "value")
 
 

@@ -77,3 +77,16 @@ def test_text_output_is_ordered(spark, sf_dir):
     assert [r.seq for r in rows] == list(range(1, len(rows) + 1))
     keys = [r.value.split("\t")[0].encode() for r in rows]
     assert keys == sorted(keys)
+
+
+def test_numbered_rows_come_out_in_order(spark, tmp_path):
+    from quarry.operators.grouping import number_rows
+    from quarry.sources.sinks import write_lines
+
+    df = spark.range(5000).selectExpr("CAST((id * 7919) % 5000 AS STRING) AS value", "id").repartition(7)
+    numbered = number_rows(df, ["id"], "seq")
+    assert [r.seq for r in numbered.collect()] == list(range(1, 5001))
+    write_lines(numbered.select("value"), str(tmp_path / "out"))
+    files = sorted(p for p in (tmp_path / "out").iterdir() if p.name.startswith("part-"))
+    written = [line for f in files for line in f.read_text().splitlines()]
+    assert written == [str((i * 7919) % 5000) for i in range(5000)]

@@ -26,10 +26,12 @@ def _array_text(col: Column) -> Column:
 
 def styled_line(cols: Sequence[Column | str], style: str, array_cols: Sequence[str] = ()) -> Column:
     """One text line from ``cols`` in the given row style."""
-    parts = [
-        _array_text(F.col(c)) if isinstance(c, str) and c in array_cols else as_text(F.col(c) if isinstance(c, str) else c)
-        for c in cols
-    ]
+    def part(c: Column | str) -> Column:
+        if isinstance(c, str):
+            return _array_text(F.col(c)) if c in array_cols else as_text(F.col(c))
+        return as_text(c)
+
+    parts = [part(c) for c in cols]
     if style == "space":
         return F.concat_ws(" ", *parts)
     if style == "tuple":

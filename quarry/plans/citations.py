@@ -29,7 +29,7 @@ def _papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return src.extract_citations(_papers(spark, data_dir))
+    return src.citation_edges(_lines(spark, data_dir))
 
 
 def scan_records(spark: SparkSession, data_dir: str) -> DataFrame:

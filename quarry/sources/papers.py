@@ -11,6 +11,11 @@ whatever the file size, lines are cut into buckets of consecutive line numbers:
 the running maximum is taken inside each bucket, and lines that precede their
 bucket's first title take the last title of the earlier buckets, found from a
 small table with one row per bucket.
+
+Papers and edges are then found from per-record aggregates (the title line,
+the first ``#index`` line, the first ``#!`` line) and a join of the ``#%``
+lines with those bounds; only :func:`scan_records`, whose output is the
+record text itself, gathers a record's lines into one value.
 """
 
 from __future__ import annotations
@@ -81,35 +86,51 @@ def scan_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _paper_fields(lines: Column) -> tuple[Column, Column, Column]:
-    indexed = F.transform(lines, lambda x, i: F.struct(i.alias("i"), x.alias("x")))
-    index_entry = F.get(F.filter(indexed, lambda e: e["x"].startswith(INDEX_TAG)), 0)
-    abstract_at = F.coalesce(
-        F.get(F.filter(indexed, lambda e: e["x"].startswith(ABSTRACT_TAG)), 0)["i"], F.size(lines)
+def _record_bounds(starts: DataFrame) -> DataFrame:
+    """Per record with an ``#index`` line: its paper id, title, id line and first abstract line.
+
+    Computed with plain aggregates over the record's lines, so no group
+    gathers a whole record. Exact copies of a line count once.
+    """
+    is_index = F.col("line").startswith(INDEX_TAG)
+    first_index = F.min(F.when(is_index, F.struct("line_no", F.substring("line", len(INDEX_TAG) + 1, 1 << 30).alias("id"))))
+    bounds = starts.groupBy("file_name", "start_line").agg(
+        first_index.alias("_idx"),
+        F.min(F.when(F.col("line").startswith(ABSTRACT_TAG), F.col("line_no"))).alias("abstract_no"),
+        F.max(F.when(F.col("line_no") == F.col("start_line"), F.substring("line", len(TITLE_TAG) + 1, 1 << 30))).alias("title"),
     )
-    refs = F.transform(
-        F.filter(
-            indexed,
-            lambda e: (e["i"] > index_entry["i"])
-            & (e["i"] < abstract_at)
-            & e["x"].startswith(REF_TAG)
-            & (F.length(e["x"]) > len(REF_TAG)),
-        ),
-        lambda e: F.substring(e["x"], len(REF_TAG) + 1, 1 << 30),
+    return bounds.where(F.col("_idx").isNotNull()).select(
+        "file_name", "start_line", F.col("_idx.id").alias("paper_id"), "title",
+        F.col("_idx.line_no").alias("index_no"), "abstract_no",
     )
-    paper_id = F.substring(index_entry["x"], len(INDEX_TAG) + 1, 1 << 30)
-    title = F.substring(F.get(lines, 0), len(TITLE_TAG) + 1, 1 << 30)
-    return paper_id, title, refs
+
+
+def _reference_lines(starts: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``(file_name, start_line, line_no, dst)`` for every citation line of a record."""
+    refs = starts.where(F.col("line").startswith(REF_TAG) & (F.length("line") > len(REF_TAG))).select(
+        "file_name", "start_line", "line_no", F.substring("line", len(REF_TAG) + 1, 1 << 30).alias("dst")
+    ).distinct()
+    b = bounds.select("file_name", "start_line", "index_no", "abstract_no")
+    return refs.join(b, ["file_name", "start_line"]).where(
+        (F.col("line_no") > F.col("index_no"))
+        & (F.col("abstract_no").isNull() | (F.col("line_no") < F.col("abstract_no")))
+    ).select("file_name", "start_line", "line_no", "dst")
 
 
 def scan_papers(lines: DataFrame) -> DataFrame:
-    """Records with an ``#index`` line -> ``(paper_id, title, refs)``; ``refs`` keeps line order and repeats."""
-    recs = record_lines(lines)
-    paper_id, title, refs = _paper_fields(F.col("lines"))
-    return (
-        recs.where(_record_text(F.col("lines")) != "")
-        .select(paper_id.alias("paper_id"), title.alias("title"), refs.alias("refs"))
-        .where(F.col("paper_id").isNotNull())
+    """Records with an ``#index`` line -> ``(paper_id, title, refs)``; ``refs`` keeps line order and repeats.
+
+    ``refs`` is gathered per paper from its citation lines only.
+    """
+    starts = _record_starts(lines).where(F.col("start_line").isNotNull())
+    bounds = _record_bounds(starts)
+    refs = _reference_lines(starts, bounds).groupBy("file_name", "start_line").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "dst"))).alias("_refs")
+    )
+    return bounds.join(refs, ["file_name", "start_line"], "left").select(
+        "paper_id",
+        "title",
+        F.coalesce(F.transform("_refs", lambda e: e["dst"]), F.array().cast("array<string>")).alias("refs"),
     )
 
 
@@ -121,3 +142,13 @@ def extract_paper_titles(papers: DataFrame) -> DataFrame:
 def extract_citations(papers: DataFrame) -> DataFrame:
     """Directed citation edges ``(src, dst)``, citing paper to cited id, repeats kept."""
     return papers.select(F.col("paper_id").alias("src"), F.explode("refs").alias("dst"))
+
+
+def citation_edges(lines: DataFrame) -> DataFrame:
+    """Citation edges straight from the lines, without building the paper table's arrays."""
+    starts = _record_starts(lines).where(F.col("start_line").isNotNull())
+    bounds = _record_bounds(starts)
+    refs = _reference_lines(starts, bounds)
+    return refs.join(bounds.select("file_name", "start_line", "paper_id"), ["file_name", "start_line"]).select(
+        F.col("paper_id").alias("src"), "dst"
+    )

@@ -48,3 +48,21 @@ def test_sql_over_views(spark):
     a = spark.createDataFrame([(1, "x"), (2, "y")], "k long, v string")
     got = sql_over_views(spark, {"a_view": a}, "SELECT v FROM a_view WHERE k > 1").collect()
     assert [r.v for r in got] == ["y"]
+
+
+def test_unfinished_load_is_never_read(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from quarry.sources.versioned import LOAD_COL, append_load, read_latest
+
+    table = str(tmp_path / "t")
+    schema = T.StructType([T.StructField("v", T.LongType()), T.StructField("k", T.StringType())])
+    first = spark.createDataFrame([(1, "a"), (2, "b")], schema)
+    append_load(first, table, "k")
+    # A later load of key "a" whose write finished but whose marker was never recorded, as after a stop.
+    stopped = spark.createDataFrame([(9, "a")], schema).withColumn(LOAD_COL, F.lit("99999999999999999999-stopped"))
+    stopped.write.mode("append").partitionBy("k", LOAD_COL).parquet(table)
+    assert rows_of(read_latest(spark, table, "k", schema)) == [(1, "a"), (2, "b")]
+    append_load(spark.createDataFrame([(3, "a")], schema), table, "k")
+    assert rows_of(read_latest(spark, table, "k", schema)) == [(2, "b"), (3, "a")]

@@ -69,6 +69,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder rather than a single file."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

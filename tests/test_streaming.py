@@ -42,6 +42,21 @@ def test_stream_queries_match_batch(spark, sf_dir):
     assert_same(streams.latest_accesses_stream(spark, sf_dir), duck(sf_dir), access_plan.LATEST_ACCESSES_SQL)
 
 
+def test_stream_queries_read_table_folders_and_resume(spark, sf_dir, tmp_path):
+    flights = spark.read.parquet(f"{sf_dir}/flight_lines.parquet")
+    accesses = spark.read.parquet(f"{sf_dir}/access_lines.parquet")
+    flights.repartition(3).write.parquet(str(tmp_path / "flight_lines.parquet"))
+    accesses.repartition(3).write.parquet(str(tmp_path / "access_lines.parquet"))
+    state = str(tmp_path / "state")
+    want = rows_of(flight_plan.route_counts_of(flights))
+    assert rows_of(streams.route_counts_stream(spark, str(tmp_path), state)) == want
+    assert_same(streams.latest_accesses_stream(spark, str(tmp_path)), duck(sf_dir), access_plan.LATEST_ACCESSES_SQL)
+    # New files are counted on top of the kept totals.
+    flights.limit(500).write.mode("append").parquet(str(tmp_path / "flight_lines.parquet"))
+    both = rows_of(flight_plan.route_counts_of(spark.read.parquet(str(tmp_path / "flight_lines.parquet"))))
+    assert rows_of(streams.route_counts_stream(spark, str(tmp_path), state)) == both
+
+
 def test_latest_accesses_stream_with_late_files_and_restart(spark, sf_dir, tmp_path):
     table = spark.read.parquet(f"{sf_dir}/access_lines.parquet")
     names = sorted(r[0] for r in table.select("file_name").distinct().collect())

@@ -84,11 +84,22 @@ def _finished_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
     return done
 
 
-def _stored_vertex_count(spark: SparkSession, state_dir: str) -> int | None:
-    for name in list_dir(spark, state_dir):
-        if name.startswith("n_vertices="):
-            return int(name.split("=", 1)[1])
-    return None
+def _input_mark(edges: DataFrame, damping: float) -> str:
+    """A marker name that tells runs over other edges or with another damping apart."""
+    rows, mixed, total = edges.agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.hash("src", "dst").cast("long"))
+    ).first()
+    return f"input={rows}_{mixed}_{total}_{damping}"
+
+
+def _stored_vertex_count(spark: SparkSession, state_dir: str, mark: str) -> int | None:
+    """N of the run that the folder holds; an error if that run had another input."""
+    names = list_dir(spark, state_dir)
+    if not names:
+        return None
+    if mark not in names:
+        raise ValueError(f"{state_dir} holds the state of a run with other edges or another damping")
+    return next((int(name.split("=", 1)[1]) for name in names if name.startswith("n_vertices=")), None)
 
 
 def weighted_pagerank(
@@ -103,14 +114,17 @@ def weighted_pagerank(
 
     Round ``k`` is stored as Parquet in a new folder ``state_dir/round=k-<id>``. When the
     folder already holds finished rounds (after a stop), the run resumes from
-    the last of them instead of starting again. ``degree_rows`` may pass in
+    the last of them instead of starting again; a folder with the state of
+    another input is refused. ``degree_rows`` may pass in
     the materialised ``(id, in_degree, out_degree)`` table of ``edges``; its
     row count is N.
     """
     spark = edges.sparkSession
     edges = edges.select("src", "dst")
-    n = _stored_vertex_count(spark, state_dir)
+    mark = _input_mark(edges, damping)
+    n = _stored_vertex_count(spark, state_dir, mark)
     if n is None:
+        write_marker(spark, f"{state_dir}/{mark}")
         n = vertex_count(edges) if degree_rows is None else degree_rows.count()
         write_marker(spark, f"{state_dir}/n_vertices={n}")
     done = _finished_rounds(spark, state_dir)

@@ -94,9 +94,9 @@ def _cited(deg: DataFrame) -> DataFrame:
     return deg.where(F.col("in_degree") > 0).select("id", "in_degree")
 
 
-def weighted_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten rounds of weighted PageRank over the citations."""
-    _, ranks, _ = _ranked(spark, data_dir)
+def weighted_pagerank(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ten rounds of weighted PageRank over the citations; a state folder lets a stopped run go on."""
+    _, ranks, _ = _ranked(spark, data_dir, state_dir)
     return ranks.select(F.col("id").alias("paper_id"), "score")
 
 

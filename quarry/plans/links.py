@@ -76,25 +76,28 @@ def sink_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def mutual_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link list to every mutually linked pair, written one ``a b`` line per pair."""
+def mutual_links_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Link list to every mutually linked pair, written one ``a b`` line per pair to a new folder."""
     pairs = materialize(mutual_pairs(spark, data_dir))
-    write_row_text(pairs, ["a", "b"], "space", work_dir(spark, "mutual-links"))
+    write_row_text(pairs, ["a", "b"], "space", out_dir or work_dir(spark, "mutual-links"))
     return pairs
 
 
-def link_in_degree_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link list to the share of pages at each in-degree, written as ``(d,fraction)`` lines."""
+def link_in_degree_distribution_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Link list to the share of pages at each in-degree, written as ``(d,fraction)`` lines to a new folder."""
     dist = materialize(in_degree_distribution(spark, data_dir))
-    write_row_text(dist, ["in_degree", "fraction"], "tuple", work_dir(spark, "in-degree-distribution"))
+    write_row_text(dist, ["in_degree", "fraction"], "tuple", out_dir or work_dir(spark, "in-degree-distribution"))
     return dist
 
 
-def link_weighted_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten rounds of weighted PageRank on the link graph (repeats kept); every page with incoming links."""
+def link_weighted_pagerank(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ten rounds of weighted PageRank on the link graph (repeats kept); every page with incoming links.
+
+    A state folder lets a stopped run go on.
+    """
     edges = _edges(spark, data_dir)
     deg, n = graph.degree_table(edges)
-    ranks, _ = weighted_pagerank(edges, work_dir(spark, "link-pagerank"), degree_rows=deg)
+    ranks, _ = weighted_pagerank(edges, state_dir or work_dir(spark, "link-pagerank"), degree_rows=deg)
     return fill_missing_ranks(ranks, deg.where(F.col("in_degree") > 0).select("id", "in_degree"), n)
 
 

@@ -85,6 +85,9 @@ def test_resume_after_stop(spark, tmp_path):
     pr.weighted_pagerank(edges, state, rounds=4)
     resumed, _ = pr.weighted_pagerank(edges, state, rounds=10)
     fresh, _ = pr.weighted_pagerank(edges, str(tmp_path / "fresh"), rounds=10)
+    for other in ({"damping": 0.5}, {"edges": edges.limit(3)}):
+        with pytest.raises(ValueError, match="other edges"):
+            pr.weighted_pagerank(**{"edges": edges, "state_dir": state, **other})
     assert rows_of(resumed) == rows_of(fresh)
 
 

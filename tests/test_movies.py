@@ -7,6 +7,8 @@ import random
 
 import pytest
 
+from quarry.operators import cooccurrence
+from pyspark.sql import functions as F
 from conftest import assert_same, duck, rows_of
 from quarry.operators.cooccurrence import co_rated_pairs
 from quarry.plans import movies as plan
@@ -77,3 +79,11 @@ def test_global_sort_order(spark, sf_dir):
     assert [r.seq for r in rows] == list(range(1, len(rows) + 1))
     keys = [(-r.n, r.user_a, r.user_b) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_one_repeated_entry_keeps_the_pruning(spark):
+    users = spark.range(300).select(F.col("id").alias("user_id"), F.lit(1).cast("long").alias("item_id"))
+    again = spark.range(50).select(F.lit(0).cast("long").alias("user_id"), F.lit(1).cast("long").alias("item_id"))
+    titles = spark.createDataFrame([(1, "A")], "item_id long, title string")
+    items = cooccurrence.weighted_items(users.unionByName(again), titles)
+    assert cooccurrence.candidate_pairs(items, 50).count() == 299

@@ -16,8 +16,15 @@ STYLES = ("space", "tuple", "row")
 
 
 def as_text(col: Column) -> Column:
-    """A value as plain text; arrays are written ``[x,y]``."""
-    return col.cast("string")
+    """A value as plain text: numbers keep their shortest form, without an exponent."""
+    text = col.cast("string")
+    sign, first, rest, power = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", n) for n in (1, 2, 3, 4))
+    shift, digits = power.cast("int"), F.concat(first, F.regexp_replace(rest, "0+$", ""))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), shift + 1), shift + 1, F.lit("0"))
+    fraction = F.substring(digits, shift + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    return F.when(power == "", text).when(shift < 0, small).otherwise(large)
 
 
 def _array_text(col: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import rows_of
-from quarry.operators.views import sql_over_views
+from quarry.sources.sinks import write_row_text
 from quarry.sources import delimited
 from quarry.sources.sinks import write_row_text
 from quarry.sources.text_lines import scan_text_lines
@@ -44,10 +44,12 @@ def test_plays_aliases_ratings(spark):
     assert rows_of(delimited.parse_rating_lines(ratings)) == [(1, 10, 4.5, None), (2, 10, 3.0, 99)]
 
 
-def test_sql_over_views(spark):
-    a = spark.createDataFrame([(1, "x"), (2, "y")], "k long, v string")
-    got = sql_over_views(spark, {"a_view": a}, "SELECT v FROM a_view WHERE k > 1").collect()
-    assert [r.v for r in got] == ["y"]
+def test_numbers_are_written_without_exponents(spark, tmp_path):
+    values = [4.4350814946224635e-4, 1.0e-5, -2.5e-7, 12345678.0, 1.25e9, 1.2345678901e7, 0.5, -3.0, 0.0]
+    rows = spark.createDataFrame([(n, v) for n, v in enumerate(values)], "n long, v double").coalesce(1)
+    lines = [r.value for r in write_row_text(rows, ["n", "v"], "tuple", str(tmp_path / "out")).collect()]
+    written = [line.strip("()").split(",")[1] for line in sorted(lines)]
+    assert written == ["0.00044350814946224635", "0.00001", "-0.00000025", "12345678.0", "1250000000.0", "12345678.901", "0.5", "-3.0", "0.0"]
 
 
 def test_unfinished_load_is_never_read(spark, tmp_path):

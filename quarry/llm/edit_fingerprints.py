@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from quarry.llm.components import components
 from quarry.llm.tables import group_starts, groups_of, map_batches, meeting_groups, stored, texts_of
@@ -161,7 +162,7 @@ def similar_texts(marked: DataFrame, min_likeness: float = MIN_LIKENESS) -> Data
     return marked.join(rooted.join(least, "component").select("fingerprint", "component_id"), "fingerprint")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def near(a: pd.Series, b: pd.Series) -> pd.Series:
     """The likeness of two fingerprint columns."""
     left, right = (np.frombuffer("".join(side).encode(), np.uint8).reshape(-1, SLOTS) for side in (a, b))

@@ -102,11 +102,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int =
     """The documents of the mix, all columns kept, each as often as it is taken."""
     taken = copies_to_take(docs, weights, most_repeats).select("doc_id", "copies")
     # Rows that repeat a doc_id share out what that id takes.
-    shared = taken.groupBy("doc_id").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    alone = docs.join(shared.where("rows = 1 and copies > 0"), "doc_id")
-    again = docs.join(shared.where("rows > 1 and copies > 0"), "doc_id").dropDuplicates(["doc_id"])
+    shared = taken.groupBy("doc_id").agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
+    alone = docs.join(shared.where("_rows = 1 and _copies > 0"), "doc_id")
+    again = docs.join(shared.where("_rows > 1 and _copies > 0"), "doc_id").dropDuplicates(["doc_id"])
     once = alone.unionByName(again)
-    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    copy = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
     return once.withColumn("_copy", copy).select(docs.columns)
 
 

@@ -205,10 +205,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     groups = ["key", "second", "low", "high"]
     member = F.struct("doc_id", "text_id", "start")
     met = meeting_groups(cut_out.withColumn("member", F.xxhash64(member)), groups[:2], "member", BLOCK_ROWS)
-    placed = met.select(*groups, "doc_id", "text_id", "start", "single", "segment").repartition(*groups).sortWithinPartitions(*groups)
+    placed = met.select(*groups, "member", "doc_id", "text_id", "start", "single", "segment").repartition(*groups).sortWithinPartitions(*groups)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups_of(batches, groups, INDEX_ROWS):
+            # A segment of a key with several blocks may have come more than once.
+            _, once = np.unique(table.column("member").to_numpy(), return_index=True)
+            table = table.take(pa.array(once))
             numbers, starts, sizes = long_matches(table.column("segment").to_pylist())
             single = table.column("single").to_numpy()[numbers]
             numbers, starts, sizes = numbers[single], starts[single], sizes[single]

@@ -15,6 +15,7 @@ grow with the corpus and are joined.
 from __future__ import annotations
 
 import tempfile
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,27 +34,46 @@ SMOOTHING = 20.0
 CLASS_BITS = 21
 #: A unit of the stored logarithms.
 STEP = 1 / 4096
-#: Words that a worker remembers.
+#: Words that a worker remembers; beyond that it starts afresh.
 REMEMBERED = 1_000_000
 #: The token that ends each text, which no word can be.
 END = b"\n"
 
 
-class WordCodes(dict):
-    """A number for each word: 48 bits of a hash, then its last two bytes."""
+class Words(dict):
+    """A worker's numbers for the words it has met, and for each a code and, given a trie, its class.
 
-    def __missing__(self, word: bytes) -> int:
-        code = (xxhash.xxh3_64_intdigest(word) >> 17 << 16) | int.from_bytes(word[-2:], "big")
-        if len(self) < REMEMBERED:
-            self[word] = code
-        return code
+    A code is 48 bits of a hash followed by the word's last two bytes.
+    """
 
+    def __init__(self, trie: Trie | None = None) -> None:
+        self.trie = trie
+        self._forget()
 
-def word_codes(texts: list[str], known: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """The words of the texts, each text followed by an end, and how many tokens each text has."""
-    code = known.__getitem__
-    parts = [[*map(code, text.encode().lower().split()), code(END)] for text in texts]
-    return np.array([c for part in parts for c in part], np.int64), np.array([len(part) for part in parts])
+    def _forget(self) -> None:
+        self.clear()
+        self.found = array("q")
+        self.codes = self.classes = np.zeros(0, np.int64)
+
+    def __missing__(self, word: bytes) -> int:
+        self.found.append((xxhash.xxh3_64_intdigest(word) >> 17 << 16) | int.from_bytes(word[-2:], "big"))
+        number = self[word] = len(self)
+        return number
+
+    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words, each text followed by an end, and the place of each end."""
+        if len(self) > REMEMBERED:
+            self._forget()
+        numbers, ends, number = array("i"), [], self.__getitem__
+        for text in texts:
+            numbers.extend(map(number, text.encode().lower().split()))
+            ends.append(len(numbers))
+            numbers.append(number(END))
+        new = np.array(self.found[len(self.codes) :], np.int64)
+        self.codes = np.concatenate([self.codes, new])
+        if self.trie:
+            self.classes = np.concatenate([self.classes, self.trie.classes(new)])
+        return np.frombuffer(numbers, np.int32), np.array(ends)
 
 
 class RisingNumbers:
@@ -132,17 +152,19 @@ class Trie:
         place = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
         return np.where(self.words[place] == codes, place, len(self.words) + (codes & 0xFFFF))
 
-    def contexts(self, classes: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-        """For each length, the place of the sequence before each token, or -1; texts start after an end."""
-        before = np.concatenate([[classes[ends[0]]], classes[:-1]])
-        found = [before]
-        closed = np.zeros(len(classes), bool)
-        closed[ends] = True
+    def sequences_at(self, classes: np.ndarray, ends: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """By length, the place of the sequence before each token, and of that up to the token, or -1.
+
+        Texts start after an end. The first list also has the longest sequences, which no level follows.
+        """
+        contexts, places = [np.concatenate([[classes[ends[0]]], classes[:-1]])], []
         for level in self.levels:
-            here = np.where(found[-1] >= 0, found[-1] << CLASS_BITS | classes, -1)
-            here[closed] = -1
-            found.append(np.concatenate([[-1], level.find(here)[:-1]]))
-        return found
+            context = contexts[-1]
+            places.append(level.find(np.where(context >= 0, context << CLASS_BITS | classes, -1)))
+            following = np.concatenate([[-1], places[-1][:-1]])
+            following[ends[:-1] + 1] = -1
+            contexts.append(following)
+        return contexts, places
 
     def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
         """Add sequences one longer, as numbers of context and class in rising order."""
@@ -163,35 +185,35 @@ class Trie:
             return self._log(self.logs[0][last])
         return self.log_shares(last, [self.sequences[1][context]])
 
-    def log_shares(self, classes: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
+    def log_shares(self, classes: np.ndarray, contexts: list[np.ndarray], places: list[np.ndarray] | None = None) -> np.ndarray:
         """Logarithms of the probability of each class after its contexts, from short to long."""
+        places = places or [
+            level.find(np.where(context >= 0, context << CLASS_BITS | classes, -1)) for level, context in zip(self.levels, contexts)
+        ]
         value = self._log(self.logs[0][classes])
-        for level, logs, rests, context in zip(self.levels, self.logs[1:], self.rests, contexts):
-            known = context >= 0
-            place = level.find(np.where(known, context << CLASS_BITS | classes, -1))
-            lower = value + np.where(known, self._log(rests[np.maximum(context, 0)]), 0.0)
-            value = np.where(place >= 0, self._log(logs[np.maximum(place, 0)]) if len(logs) else 0.0, lower)
+        for logs, rests, context, place in zip(self.logs[1:], self.rests, contexts, places):
+            known = np.flatnonzero(context >= 0)
+            value[known] += self._log(rests[context[known]])
+            kept = np.flatnonzero(place >= 0)
+            value[kept] = self._log(logs[place[kept]])
         return value
 
     def gain(self, classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """What context adds to the logarithm of each token's probability; nothing for endings never seen."""
         alone = self.logs[0][classes]
-        return np.where(alone > 0, self.log_shares(classes, self.contexts(classes, ends)) - self._log(alone), 0.0)
-
-
-def _counted(values: np.ndarray, names: list[str]) -> pa.RecordBatch:
-    """Different values and how often they occur."""
-    return pa.RecordBatch.from_arrays([*map(pa.array, np.unique(values, return_counts=True))], names)
+        return np.where(alone > 0, self.log_shares(classes, *self.sequences_at(classes, ends)) - self._log(alone), 0.0)
 
 
 def word_counts(training: DataFrame) -> DataFrame:
     """``word`` (its code), ``count`` of all words of the training texts, ends included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordCodes()
+        words = Words()
         for batch in batches:
             if batch.num_rows:
-                yield _counted(word_codes(texts_of(batch), known)[0], ["word", "count"])
+                counts = np.bincount(words.read(texts_of(batch))[0])
+                seen = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(words.codes[seen]), pa.array(counts[seen])], ["word", "count"])
 
     return training.select("text").mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -201,14 +223,16 @@ def _next_level(training: DataFrame, trie: Trie, least: float) -> tuple[np.ndarr
     shared = training.sparkSession.sparkContext.broadcast(trie)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = WordCodes(), shared.value.opened()
+        model = shared.value.opened()
+        words = Words(model)
         for batch in batches:
             if batch.num_rows:
-                codes, sizes = word_codes(texts_of(batch), known)
-                classes = model.classes(codes)
-                context = model.contexts(classes, sizes.cumsum() - 1)[-1]
+                numbers, ends = words.read(texts_of(batch))
+                classes = words.classes[numbers]
+                context = model.sequences_at(classes, ends)[0][-1]
                 seen = context >= 0
-                yield _counted(context[seen] << CLASS_BITS | classes[seen], ["key", "count"])
+                keys = np.unique(context[seen] << CLASS_BITS | classes[seen], return_counts=True)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, keys)], ["key", "count"])
 
     counts = training.select("text").mapInArrow(run, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
     found = counts.where(F.col("count") >= least).toArrow().sort_by("key")
@@ -248,15 +272,15 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordCodes()
         model, seen = shared.value
-        model.opened()
+        words = Words(model.opened())
         for batch in batches:
             if not batch.num_rows:
                 continue
-            codes, sizes = word_codes(texts_of(batch), known)
-            ends, row = sizes.cumsum() - 1, np.repeat(np.arange(len(sizes)), sizes)
-            classes = model.classes(codes)
+            numbers, ends = words.read(texts_of(batch))
+            sizes = np.diff(ends, prepend=-1)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            codes, classes = words.codes[numbers], words.classes[numbers]
             own = classes < len(model.words)
             count = np.where(own, seen[np.minimum(classes, len(seen) - 1)], 0)
             base = np.bincount(row, np.log10(count + 1), len(sizes))

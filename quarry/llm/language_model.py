@@ -35,7 +35,9 @@ CLASS_BITS = 21
 #: A unit of the stored logarithms.
 STEP = 1 / 4096
 #: Words that a worker remembers; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+#: Texts that are scored at once.
+SCORED_TEXTS = 1500
 #: The token that ends each text, which no word can be.
 END = b"\n"
 
@@ -274,9 +276,7 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen = shared.value
         words = Words(model.opened())
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(at, SCORED_TEXTS) for b in batches for at in range(0, b.num_rows, SCORED_TEXTS)):
             numbers, ends = words.read(texts_of(batch))
             sizes = np.diff(ends, prepend=-1)
             row = np.repeat(np.arange(len(sizes)), sizes)

@@ -35,9 +35,9 @@ CLASS_BITS = 21
 #: A unit of the stored logarithms.
 STEP = 1 / 4096
 #: Words that a worker remembers; beyond that it starts afresh.
-REMEMBERED = 500_000
-#: Texts that are scored at once.
-SCORED_TEXTS = 1500
+REMEMBERED = 300_000
+#: Texts that a task works on at once, which bounds its memory.
+TEXTS_AT_ONCE = 1500
 #: The token that ends each text, which no word can be.
 END = b"\n"
 
@@ -206,16 +206,20 @@ class Trie:
         return np.where(alone > 0, self.log_shares(classes, *self.sequences_at(classes, ends)) - self._log(alone), 0.0)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few texts each."""
+    return (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
+
+
 def word_counts(training: DataFrame) -> DataFrame:
     """``word`` (its code), ``count`` of all words of the training texts, ends included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
-        for batch in batches:
-            if batch.num_rows:
-                counts = np.bincount(words.read(texts_of(batch))[0])
-                seen = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays([pa.array(words.codes[seen]), pa.array(counts[seen])], ["word", "count"])
+        for batch in _parts(batches):
+            counts = np.bincount(words.read(texts_of(batch))[0])
+            seen = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(words.codes[seen]), pa.array(counts[seen])], ["word", "count"])
 
     return training.select("text").mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -227,14 +231,13 @@ def _next_level(training: DataFrame, trie: Trie, least: float) -> tuple[np.ndarr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value.opened()
         words = Words(model)
-        for batch in batches:
-            if batch.num_rows:
-                numbers, ends = words.read(texts_of(batch))
-                classes = words.classes[numbers]
-                context = model.sequences_at(classes, ends)[0][-1]
-                seen = context >= 0
-                keys = np.unique(context[seen] << CLASS_BITS | classes[seen], return_counts=True)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, keys)], ["key", "count"])
+        for batch in _parts(batches):
+            numbers, ends = words.read(texts_of(batch))
+            classes = words.classes[numbers]
+            context = model.sequences_at(classes, ends)[0][-1]
+            seen = context >= 0
+            keys = np.unique(context[seen] << CLASS_BITS | classes[seen], return_counts=True)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, keys)], ["key", "count"])
 
     counts = training.select("text").mapInArrow(run, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
     found = counts.where(F.col("count") >= least).toArrow().sort_by("key")
@@ -276,7 +279,7 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen = shared.value
         words = Words(model.opened())
-        for batch in (b.slice(at, SCORED_TEXTS) for b in batches for at in range(0, b.num_rows, SCORED_TEXTS)):
+        for batch in _parts(batches):
             numbers, ends = words.read(texts_of(batch))
             sizes = np.diff(ends, prepend=-1)
             row = np.repeat(np.arange(len(sizes)), sizes)

@@ -16,7 +16,7 @@ A vertex that receives nothing in a round has no row in that round and sends
 nothing in the next; ranks are not normalised.
 
 The weights are loop-invariant: they are computed once, hash-partitioned by
-source and checkpointed, so each round shuffles only the rank table and the
+source and checkpointed with that partitioning, so each round shuffles only the rank table and the
 map-side combined contributions. Every finished round is written to the state
 folder; a later call with the same folder resumes after the last one.
 """
@@ -24,6 +24,7 @@ folder; a later call with the same folder resumes after the last one.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +73,6 @@ def next_round(weights: DataFrame, ranks: DataFrame, n: int, damping: float = DA
     )
 
 
-RANK_SCHEMA = "id {id_type}, score double"
-
-
 def _finished_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
     """Folder of a committed write for each finished round (Spark writes ``_SUCCESS`` last)."""
     done: dict[int, str] = {}
@@ -102,6 +100,20 @@ def _stored_vertex_count(spark: SparkSession, state_dir: str, mark: str) -> int
     return next((int(name.split("=", 1)[1]) for name in names if name.startswith("n_vertices=")), None)
 
 
+def by_source(weights: DataFrame, partitions: int) -> DataFrame:
+    """The weights checkpointed by source, so that joins on ``src`` need not shuffle them again.
+
+    Adaptive execution forgets how a stored table is partitioned; it is off for this one write.
+    """
+    conf, setting = weights.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "false")
+    try:
+        return materialize(weights.repartition(partitions, "src"))
+    finally:
+        conf.set(setting, before)
+
+
 def weighted_pagerank(
     edges: DataFrame,
     state_dir: str,
@@ -119,6 +131,33 @@ def weighted_pagerank(
     the materialised ``(id, in_degree, out_degree)`` table of ``edges``; its
     row count is N.
     """
+    done, n = _finished_run(edges, state_dir, rounds, damping, partitions, degree_rows)
+    return edges.sparkSession.read.schema(_rank_schema(edges)).parquet(done[rounds]), n
+
+
+def ranks_by_round(edges: DataFrame, state_dir: str, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+    """``(round, id, score)`` after each round of :func:`weighted_pagerank`, resumed in the same way."""
+    done, _ = _finished_run(edges, state_dir, rounds, damping)
+    reader = edges.sparkSession.read.schema(_rank_schema(edges))
+    return reduce(
+        DataFrame.unionByName,
+        (reader.parquet(done[k]).select(F.lit(k).alias("round"), "id", "score") for k in range(1, rounds + 1)),
+    )
+
+
+def _rank_schema(edges: DataFrame) -> str:
+    return f"id {edges.schema['src'].dataType.simpleString()}, score double"
+
+
+def _finished_run(
+    edges: DataFrame,
+    state_dir: str,
+    rounds: int,
+    damping: float,
+    partitions: int | None = None,
+    degree_rows: DataFrame | None = None,
+) -> tuple[dict[int, str], int]:
+    """The folder of every round up to ``rounds``, after running those that are missing, and N."""
     spark = edges.sparkSession
     edges = edges.select("src", "dst")
     mark = _input_mark(edges, damping)
@@ -129,10 +168,10 @@ def weighted_pagerank(
         write_marker(spark, f"{state_dir}/n_vertices={n}")
     done = _finished_rounds(spark, state_dir)
     start = max([k for k in done if k <= rounds], default=0)
-    schema = RANK_SCHEMA.format(id_type=edges.schema["src"].dataType.simpleString())
+    schema = _rank_schema(edges)
     if start < rounds:
         parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        weights = materialize(edge_weights(edges, degree_rows).repartition(parts, "src"))
+        weights = by_source(materialize(edge_weights(edges, degree_rows)), parts)
         for k in range(start + 1, rounds + 1):
             if k == 1:
                 ranks = first_round(weights, n, damping)
@@ -141,7 +180,7 @@ def weighted_pagerank(
             # Each attempt writes a new folder, so a half-written earlier attempt is left untouched.
             done[k] = f"{state_dir}/round={k}-{uuid.uuid4().hex[:8]}"
             ranks.write.parquet(done[k])
-    return spark.read.schema(schema).parquet(done[rounds]), n
+    return done, n
 
 
 def fill_missing_ranks(ranks: DataFrame, in_deg: DataFrame, n: int, damping: float = DAMPING) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import vertex_id
@@ -14,7 +14,7 @@ from quarry.operators.grouping import top_k
 from quarry.plans.links import unrolled_pagerank_sql
 from quarry.session import materialize, work_dir
 from quarry.sources import papers as src
-from quarry.sources.sinks import write_row_text
+from quarry.sources.sinks import write_row_text, write_table
 from quarry.sources.tables import read_table
 
 TOP_K = 10
@@ -46,7 +46,7 @@ def scan_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_paper_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """(paper_id, title) per record with an id."""
-    return src.extract_paper_titles(_papers(spark, data_dir))
+    return src.paper_titles(_lines(spark, data_dir))
 
 
 def extract_citations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +100,34 @@ def weighted_pagerank(spark: SparkSession, data_dir: str, state_dir: str | None
     return ranks.select(F.col("id").alias("paper_id"), "score")
 
 
+def citation_vertex_ranks_by_round(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The ranks after each of the ten rounds; a state folder lets a stopped run go on."""
+    edges = materialize(_edges(spark, data_dir))
+    rounds = pr.ranks_by_round(edges, state_dir or work_dir(spark, "citation-pagerank"))
+    return rounds.select("round", F.col("id").alias("paper_id"), "score")
+
+
+def author_impact_of(lines: DataFrame) -> DataFrame:
+    """``(author, papers, citations, h_index)`` for every author of a record with an id.
+
+    A paper's citations are the distinct papers that cite it. Papers are counted
+    per author and number of citations first, so the order within an author is
+    taken over these counts only.
+    """
+    cited = src.citation_edges(lines).distinct().groupBy(F.col("dst").alias("paper_id")).agg(F.count(F.lit(1)).alias("cited"))
+    papers = src.paper_authors(lines).join(cited, "paper_id", "left")
+    counts = papers.groupBy("author", F.coalesce("cited", F.lit(0)).alias("cited")).agg(F.count(F.lit(1)).alias("n"))
+    as_often = F.sum("n").over(Window.partitionBy("author").orderBy(F.desc("cited")))
+    return counts.withColumn("h", F.least("cited", as_often)).groupBy("author").agg(
+        F.sum("n").alias("papers"), F.sum(F.col("n") * F.col("cited")).alias("citations"), F.max("h").alias("h_index")
+    )
+
+
+def author_h_index_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Citation records to every author's papers, citations and h-index, written to a new folder."""
+    return write_table(author_impact_of(_lines(spark, data_dir)), out_dir or work_dir(spark, "author-impact"))
+
+
 def _filled(in_deg: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
     return pr.fill_missing_ranks(ranks, in_deg, n).withColumnRenamed("id", "paper_id")
 
@@ -242,6 +270,26 @@ PAGERANK_STEP_SQL = "SELECT id AS paper_id, score FROM (" + unrolled_pagerank_sq
 
 WEIGHTED_PAGERANK_SQL = "SELECT id AS paper_id, score FROM (" + unrolled_pagerank_sql(EXTRACT_CITATIONS_SQL, fill=False) + ")"
 
+RANKS_BY_ROUND_SQL = unrolled_pagerank_sql(EXTRACT_CITATIONS_SQL, fill=False).rsplit("SELECT id, score FROM r10", 1)[0] + (
+    " UNION ALL ".join(f"SELECT {k}::INTEGER AS round, id AS paper_id, score FROM r{k}" for k in range(1, 11))
+)
+
+AUTHOR_H_INDEX_SQL = f"""
+WITH rl AS ({_RECORD_LINES_SQL}),
+ids AS (SELECT file_name, start_line, arg_min(substr(line, 7), line_no) AS paper_id
+        FROM rl WHERE starts_with(line, '#index') GROUP BY ALL),
+names AS (SELECT file_name, start_line, trim(unnest(string_split(substr(line, 3), ','))) AS author
+          FROM rl WHERE starts_with(line, '#@')),
+papers AS (SELECT DISTINCT author, paper_id FROM names JOIN ids USING (file_name, start_line) WHERE author <> ''),
+cited AS (SELECT dst AS paper_id, count(DISTINCT src) AS cited FROM ({EXTRACT_CITATIONS_SQL}) GROUP BY dst),
+ranked AS (SELECT author, coalesce(cited, 0) AS cited,
+                  row_number() OVER (PARTITION BY author ORDER BY coalesce(cited, 0) DESC) AS place
+           FROM papers LEFT JOIN cited USING (paper_id))
+SELECT author, count(*)::BIGINT AS papers, sum(cited)::BIGINT AS citations,
+       (count(*) FILTER (WHERE cited >= place))::BIGINT AS h_index
+FROM ranked GROUP BY author
+"""
+
 FILL_MISSING_RANKS_SQL = (
     "SELECT id AS paper_id, in_degree, score FROM (" + unrolled_pagerank_sql(EXTRACT_CITATIONS_SQL) + ")"
 )

@@ -27,6 +27,7 @@ TITLE_TAG = "#*"
 INDEX_TAG = "#index"
 REF_TAG = "#%"
 ABSTRACT_TAG = "#!"
+AUTHORS_TAG = "#@"
 
 LINES_PER_BUCKET = 1 << 16
 
@@ -86,6 +87,15 @@ def scan_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def _paper_lines(lines: DataFrame) -> DataFrame:
+    """The tagged lines that papers are read from, with ``start_line``; abstracts are cut down to their tag."""
+    line = F.col("line")
+    tagged = line.rlike("^#([*!%@]|index)")
+    short = F.when(line.startswith(ABSTRACT_TAG), F.lit(ABSTRACT_TAG)).otherwise(line)
+    kept = lines.where(tagged).select("file_name", "line_no", short.alias("line"))
+    return _record_starts(kept).where(F.col("start_line").isNotNull())
+
+
 def _record_bounds(starts: DataFrame) -> DataFrame:
     """Per record with an ``#index`` line: its paper id, title, id line and first abstract line.
 
@@ -106,15 +116,15 @@ def _record_bounds(starts: DataFrame) -> DataFrame:
 
 
 def _reference_lines(starts: DataFrame, bounds: DataFrame) -> DataFrame:
-    """``(file_name, start_line, line_no, dst)`` for every citation line of a record."""
+    """``(file_name, start_line, line_no, paper_id, dst)`` for every citation line of a record."""
     refs = starts.where(F.col("line").startswith(REF_TAG) & (F.length("line") > len(REF_TAG))).select(
         "file_name", "start_line", "line_no", F.substring("line", len(REF_TAG) + 1, 1 << 30).alias("dst")
     ).distinct()
-    b = bounds.select("file_name", "start_line", "index_no", "abstract_no")
+    b = bounds.select("file_name", "start_line", "paper_id", "index_no", "abstract_no")
     return refs.join(b, ["file_name", "start_line"]).where(
         (F.col("line_no") > F.col("index_no"))
         & (F.col("abstract_no").isNull() | (F.col("line_no") < F.col("abstract_no")))
-    ).select("file_name", "start_line", "line_no", "dst")
+    ).select("file_name", "start_line", "line_no", "paper_id", "dst")
 
 
 def scan_papers(lines: DataFrame) -> DataFrame:
@@ -122,7 +132,7 @@ def scan_papers(lines: DataFrame) -> DataFrame:
 
     ``refs`` is gathered per paper from its citation lines only.
     """
-    starts = _record_starts(lines).where(F.col("start_line").isNotNull())
+    starts = _paper_lines(lines)
     bounds = _record_bounds(starts)
     refs = _reference_lines(starts, bounds).groupBy("file_name", "start_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "dst"))).alias("_refs")
@@ -146,9 +156,26 @@ def extract_citations(papers: DataFrame) -> DataFrame:
 
 def citation_edges(lines: DataFrame) -> DataFrame:
     """Citation edges straight from the lines, without building the paper table's arrays."""
-    starts = _record_starts(lines).where(F.col("start_line").isNotNull())
-    bounds = _record_bounds(starts)
-    refs = _reference_lines(starts, bounds)
-    return refs.join(bounds.select("file_name", "start_line", "paper_id"), ["file_name", "start_line"]).select(
-        F.col("paper_id").alias("src"), "dst"
+    starts = _paper_lines(lines)
+    return _reference_lines(starts, _record_bounds(starts)).select(F.col("paper_id").alias("src"), "dst")
+
+
+def paper_titles(lines: DataFrame) -> DataFrame:
+    """``(paper_id, title)`` per record with an id, straight from the lines."""
+    return _record_bounds(_paper_lines(lines)).select("paper_id", "title")
+
+
+def paper_authors(lines: DataFrame) -> DataFrame:
+    """Distinct ``(author, paper_id)``: the comma-separated names on a record's author lines."""
+    starts = _paper_lines(lines)
+    names = starts.where(F.col("line").startswith(AUTHORS_TAG)).select(
+        "file_name", "start_line", F.explode(F.split(F.substring("line", len(AUTHORS_TAG) + 1, 1 << 30), ",")).alias("name")
+    )
+    papers = _record_bounds(starts).select("file_name", "start_line", "paper_id")
+    return (
+        names.select("file_name", "start_line", F.trim("name").alias("author"))
+        .where("author != ''")
+        .join(papers, ["file_name", "start_line"])
+        .select("author", "paper_id")
+        .distinct()
     )

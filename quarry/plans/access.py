@@ -1,4 +1,4 @@
-"""Access log: the three latest requests of every client address."""
+"""Access log: the three latest requests of every client address, and its visits."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.grouping import number_rows, top_k_per_group
+from quarry.operators.visits import visits
 from quarry.session import materialize, path_exists, work_dir
 from quarry.sources import access_log as src
-from quarry.sources.sinks import write_lines
+from quarry.sources.sinks import write_lines, write_table
 from quarry.sources.tables import read_table
 
 LATEST_K = 3
@@ -94,6 +95,11 @@ def access_latest_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_visits_job(_lines(spark, data_dir), f"{base}/visits", f"{base}/rejects").rows
 
 
+def access_visits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw access-log files to visits, runs of requests without a pause of over 30 minutes, in a new folder."""
+    return write_table(visits(scan_access_log(spark, data_dir)), out_dir or work_dir(spark, "visits"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _PARSED_SQL = r"""
@@ -116,6 +122,24 @@ SELECT ip, pos, ts, ts_text FROM (
 WHERE pos <= 3
 """
 
+ACCESS_VISITS_SQL = f"""
+SELECT ip, min(ts) AS visit_start, max(ts) AS visit_end, count(*)::BIGINT AS requests FROM (
+  SELECT ip, ts, sum(starts) OVER (PARTITION BY ip ORDER BY ts) AS visit FROM (
+    SELECT ip, ts, CASE WHEN ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+    FROM ({SCAN_ACCESS_LOG_SQL})))
+GROUP BY ip, visit
+"""
+
+# (?s) lets a line hold any character; what follows the time is the request, the status and the bytes sent.
+HOURLY_TRAFFIC_SQL = rf"""
+SELECT date_trunc('hour', ts) AS hour, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE o.status LIKE '5%')::BIGINT AS server_errors,
+       coalesce(sum(TRY_CAST(o.bytes AS BIGINT)), 0)::BIGINT AS bytes
+FROM (SELECT ts, regexp_extract(line, '(?s)^[^\[]*\[[^\]]*\] "[^"]*" ([0-9]{{3}}) ([0-9]+|-)(?: .*)?\z', ['status', 'bytes']) AS o
+      FROM ({_PARSED_SQL}) WHERE ts IS NOT NULL)
+WHERE o.status <> '' GROUP BY 1
+"""
+
 ACCESS_LATEST_TEXT_SQL = f"""
 SELECT row_number() OVER (ORDER BY ip, pos)::BIGINT AS seq, ip || chr(9) || '[' || ts_text || ']' AS value
 FROM ({LATEST_ACCESSES_SQL})

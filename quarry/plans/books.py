@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.functions.text import SENTENCE_BREAK
 from quarry.operators import ngrams as ng
-from quarry.session import work_dir
+from quarry.operators.grouping import top_k_per_group
+from quarry.session import materialize, work_dir
+from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 from quarry.sources.text_lines import load_partitioned_text as load_books
 from quarry.sources.text_lines import read_partitioned_text
@@ -63,6 +66,27 @@ def book_trigram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ng.top_ngrams(read_partitioned_text(spark, table), N, K)
 
 
+def keywords_of(lines: DataFrame, k: int = K) -> DataFrame:
+    """The ``k`` words that most set each book apart: ``(book_name, pos, word, n, score)``.
+
+    A word scores its count in the book times the logarithm of all books over
+    those with the word, so a word of every book never counts. Equal scores go
+    in the order of the words.
+    """
+    books = lines.select("book_name").distinct().count()
+    words = ng.tokenize(lines).select("book_name", F.explode(F.flatten("sentences")).alias("word"))
+    counts = materialize(words.groupBy("book_name", "word").agg(F.count(F.lit(1)).alias("n")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books")).where(F.col("books") < books)
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(float(books)) / F.col("books")))
+    top = top_k_per_group(scored, ["book_name"], [F.desc(F.round("score", 9)), "word"], k)
+    return top.select("book_name", F.col("pos").cast("int"), "word", "n", "score")
+
+
+def book_keywords_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Book text to the ten words that most set each book apart, written to a new folder."""
+    return write_table(keywords_of(_lines(spark, data_dir)), out_dir or work_dir(spark, "book-keywords"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _WORDS_SQL = r"""regexp_extract_all(c, '[\p{L}\p{N}]+(?:[''’.\-][\p{L}\p{N}]+)*')"""
@@ -100,3 +124,13 @@ WHERE pos <= 10
 """
 
 LOAD_PARTITIONED_TEXT_SQL = "SELECT line, book_name FROM book_lines"
+
+BOOK_KEYWORDS_SQL = f"""
+WITH w AS (SELECT book_name, unnest(flatten(sentences)) AS word FROM ({TOKENIZE_SENTENCES_SQL})),
+c AS (SELECT book_name, word, count(*)::BIGINT AS n FROM w GROUP BY ALL),
+s AS (SELECT *, n * ln((SELECT count(DISTINCT book_name) FROM book_lines) / (count(*) OVER (PARTITION BY word))) AS score FROM c)
+SELECT book_name, pos, word, n, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY book_name ORDER BY round(score, 9) DESC, word)::INTEGER AS pos
+  FROM s WHERE score > 0)
+WHERE pos <= 10
+"""

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.grouping import most_frequent, sort_within_groups, top_k
 from quarry.session import materialize, path_exists, work_dir
 from quarry.sources import flights as src
-from quarry.sources.sinks import key_value_line, write_key_value_text, write_lines
+from quarry.sources.sinks import key_value_line, write_key_value_text, write_lines, write_table
 from quarry.sources.tables import read_table
 from quarry.sources.versioned import append_load, latest_loads, read_latest
 
@@ -241,6 +241,31 @@ def carrier_monthly_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("n") > 0)
 
 
+def departure_delays_of(lines: DataFrame) -> DataFrame:
+    """``(carrier, origin, flights, departed, mean_delay, p90_delay)`` from raw lines.
+
+    ``p90_delay`` is the smallest delay that nine in ten known delays do not
+    exceed. Lines are counted per delay on the map side, so a busy airport sends
+    one row for each distinct delay of a task, and the exact percentile comes from the counts.
+    """
+    tallies = src.filter_valid_flights(src.scan_departures(lines)).groupBy(*GROUP_KEYS, "delay").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*GROUP_KEYS)
+    known = F.when(F.col("delay").isNotNull(), F.col("n"))
+    upto = F.sum(known).over(group.orderBy("delay"))
+    ranked = tallies.select("*", known.alias("known"), upto.alias("upto"), F.sum(known).over(group).alias("all_known"))
+    return ranked.groupBy(*GROUP_KEYS).agg(
+        F.sum("n").alias("flights"),
+        F.coalesce(F.sum("known"), F.lit(0)).alias("departed"),
+        (F.sum(F.col("delay") * F.col("known")) / F.sum("known")).alias("mean_delay"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("all_known") * 9, F.col("delay"))).alias("p90_delay"),
+    )
+
+
+def departure_delay_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw flight files to how late flights leave per carrier and origin, written to a new folder."""
+    return write_table(departure_delays_of(_lines(spark, data_dir)), out_dir or work_dir(spark, "departure-delays"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 SCAN_FLIGHTS_SQL = """
@@ -274,6 +299,16 @@ FROM ({ROUTE_COUNTS_SQL})
 ORDER BY carrier, origin, dest
 """
 
+DEPARTURE_DELAYS_SQL = r"""
+SELECT carrier, origin, count(*)::BIGINT AS flights, count(delay)::BIGINT AS departed,
+       avg(delay) AS mean_delay, quantile_disc(delay, 0.9) AS p90_delay
+FROM (SELECT f[9] AS carrier, f[17] AS origin, f[18] AS dest,
+             CASE WHEN regexp_matches(f[16], '^[+-]?[0-9]+$') THEN TRY_CAST(f[16] AS BIGINT) END AS delay
+      FROM (SELECT string_split(line, ',') AS f FROM flight_lines) WHERE len(f) >= 18)
+WHERE NOT (dest IN ('NA', 'Dest', ' ') OR origin = ' ' OR carrier IN ('NA', ' '))
+GROUP BY carrier, origin
+"""
+
 BUSIEST_ROUTES_SQL = f"""
 SELECT row_number() OVER (ORDER BY n DESC, carrier, origin, dest)::INTEGER AS pos, carrier, origin, dest, n
 FROM ({ROUTE_COUNTS_SQL})

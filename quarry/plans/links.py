@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
+from quarry.operators.components import components
 from quarry.operators.pagerank import fill_missing_ranks, weighted_pagerank
 from quarry.session import materialize, work_dir
-from quarry.sources.sinks import write_row_text
+from quarry.sources.sinks import write_row_text, write_table
 from quarry.sources.tables import read_table
 
 
@@ -83,6 +84,23 @@ def mutual_links_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return pairs
 
 
+def mutual_groups_of(edges: DataFrame) -> DataFrame:
+    """``(id, group_id, pages)`` for each page with a mutual link, groups named by their smallest page."""
+    pairs = materialize(graph.mutual_pairs(edges))
+    pages = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    groups = pages.join(components(pairs).withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("group_id")
+    )
+    groups = materialize(groups)
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("pages"))
+    return groups.join(sizes, "group_id").select("id", "group_id", "pages")
+
+
+def mutual_link_groups_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Link list to groups of pages that hang together through mutual links, written to a new folder."""
+    return write_table(mutual_groups_of(_edges(spark, data_dir)), out_dir or work_dir(spark, "mutual-link-groups"))
+
+
 def link_in_degree_distribution_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Link list to the share of pages at each in-degree, written as ``(d,fraction)`` lines to a new folder."""
     dist = materialize(in_degree_distribution(spark, data_dir))
@@ -130,6 +148,14 @@ WHERE EXISTS (SELECT 1 FROM link_pairs r WHERE r.src = e.dst AND r.dst = e.src)
 
 MUTUAL_PAIRS_SQL = f"SELECT src AS a, dst AS b FROM ({RECIPROCAL_EDGES_SQL}) WHERE src <= dst"
 
+MUTUAL_LINK_GROUPS_SQL = f"""
+WITH RECURSIVE both_ways AS (SELECT a, b FROM ({MUTUAL_PAIRS_SQL}) UNION SELECT b, a FROM ({MUTUAL_PAIRS_SQL})),
+reached AS (SELECT a AS id, a AS other FROM both_ways
+            UNION SELECT r.id, l.b FROM reached r JOIN both_ways l ON l.a = r.other),
+least AS (SELECT id, min(other) AS group_id FROM reached GROUP BY id)
+SELECT id, group_id, count(*) OVER (PARTITION BY group_id)::BIGINT AS pages FROM least
+"""
+
 
 def unrolled_pagerank_sql(edges_sql: str, rounds: int = 10, damping: float = 0.85, fill: bool = True) -> str:
     """Weighted PageRank written out round by round in plain SQL, followed by the default fill.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.session import is_folder, work_dir
 from quarry.streaming import access as access_stream
 from quarry.streaming import flights as flight_stream
+from quarry.streaming import traffic as traffic_stream
 
 
 def _table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -45,3 +46,11 @@ def latest_accesses_stream(spark: SparkSession, data_dir: str, state_dir: str |
     for q in access_stream.start_latest_accesses(lines, f"{base}/checkpoint", f"{base}/latest", f"{base}/rejects"):
         q.awaitTermination()
     return access_stream.current_latest_accesses(spark, f"{base}/latest")
+
+
+def hourly_traffic_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Requests, server errors and bytes sent per UTC hour, maintained by a stream over the access-log files."""
+    base = state_dir or work_dir(spark, "hourly-traffic-stream")
+    lines = _table_stream(spark, data_dir, "access_lines")
+    traffic_stream.start_hourly_traffic(lines, f"{base}/checkpoint", f"{base}/hours").awaitTermination()
+    return traffic_stream.current_hourly_traffic(spark, f"{base}/hours")

@@ -48,6 +48,17 @@ def scan_access_log(lines: DataFrame) -> DataFrame:
     return parse_access_lines(lines).where("ok").select("file_name", "line_no", "ip", "ts", "ts_text")
 
 
+# What follows the bracketed time: the quoted request, the status and the bytes sent.
+OUTCOME_PATTERN = r'(?s)^[^\[]*\[[^\]]*\] "[^"]*" ([0-9]{3}) ([0-9]+|-)(?: .*)?\z'
+
+
+def scan_outcomes(lines: DataFrame) -> DataFrame:
+    """``(ts, status, bytes)`` of each line that states its request, status and bytes sent; ``-`` is 0 bytes."""
+    status, sent = (F.regexp_extract("line", OUTCOME_PATTERN, group) for group in (1, 2))
+    rows = parse_access_lines(lines).select("ts", status.alias("status"), sent.try_cast("bigint").alias("bytes"))
+    return rows.where("ts is not null and status != ''").select("ts", "status", F.coalesce("bytes", F.lit(0)).alias("bytes"))
+
+
 def access_log_rejects(lines: DataFrame) -> DataFrame:
     """The lines :func:`scan_access_log` cannot read, unchanged, with their position."""
     return parse_access_lines(lines).where(~F.col("ok")).select("file_name", "line_no", "line")

@@ -8,52 +8,84 @@ Lines whose fields are missing or not numbers are dropped; with
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.text_lines import strip_ws
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The fields of a kind of line: names and types in order, and which may be missing."""
+
+    separator: str
+    fields: tuple[tuple[str, str], ...]
+    optional: tuple[str, ...] = ()
+    placeholder: str = "false"
+
+    @property
+    def names(self) -> list[str]:
+        return [name for name, _ in self.fields]
+
+
+LAYOUTS = {
+    "links": Layout(r"\s+", (("src", "bigint"), ("dst", "bigint"))),
+    "plays": Layout(r"\s+", (("user_id", "bigint"), ("artist_id", "bigint"), ("plays", "double"))),
+    "aliases": Layout("\t", (("alias_id", "bigint"), ("canonical_id", "bigint")), placeholder="alias_id = 0 and canonical_id = 0"),
+    "ratings": Layout(
+        "[,\t]",
+        (("user_id", "bigint"), ("item_id", "bigint"), ("rating", "double"), ("rated_at", "bigint")),
+        optional=("rated_at",),
+    ),
+}
+
+
 def _field(parts: Column, i: int, kind: str) -> Column:
-    return strip_ws(F.get(parts, i)).try_cast(kind)
+    value = strip_ws(F.get(parts, i)).try_cast(kind)
+    return F.when(~F.isnan(value), value) if kind == "double" else value
+
+
+def typed_fields(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Each ``line`` with its typed fields and ``ok``, whether all that it must have are numbers."""
+    text = F.col("line") if "\t" in layout.separator else strip_ws(F.col("line"))
+    parts = F.split(text, layout.separator)
+    rows = lines.select("line", *(_field(parts, i, kind).alias(name) for i, (name, kind) in enumerate(layout.fields)))
+    needed = [F.col(name).isNotNull() for name in layout.names if name not in layout.optional]
+    ok = ~F.expr(layout.placeholder)
+    for present in needed:
+        ok = present & ok
+    return rows.withColumn("ok", F.coalesce(ok, F.lit(False)))
 
 
-def _checked(df: DataFrame, ok: Column, strict: bool) -> DataFrame:
+def _parsed(lines: DataFrame, layout: Layout, strict: bool) -> DataFrame:
+    rows = typed_fields(lines, layout)
     if strict:
-        bad = df.where(~ok).limit(1).collect()
+        bad = rows.where(~F.col("ok")).limit(1).collect()
         if bad:
             raise ValueError(f"malformed line: {bad[0]['line']!r}")
-    return df.where(ok)
+    return rows.where("ok").select(*layout.names)
 
 
 def parse_edge_lines(lines: DataFrame, sep: str = r"\s+", strict: bool = False) -> DataFrame:
     """``src dst`` lines -> ``(src BIGINT, dst BIGINT)``."""
-    parts = F.split(strip_ws(F.col("line")), sep)
-    df = lines.select("line", _field(parts, 0, "bigint").alias("src"), _field(parts, 1, "bigint").alias("dst"))
-    return _checked(df, F.col("src").isNotNull() & F.col("dst").isNotNull(), strict).select("src", "dst")
+    return _parsed(lines, replace(LAYOUTS["links"], separator=sep), strict)
 
 
 def parse_play_lines(lines: DataFrame, sep: str = r"\s+", strict: bool = False) -> DataFrame:
     """``user artist plays`` lines -> ``(user_id, artist_id, plays DOUBLE)``."""
-    parts = F.split(strip_ws(F.col("line")), sep)
-    df = lines.select(
-        "line",
-        _field(parts, 0, "bigint").alias("user_id"),
-        _field(parts, 1, "bigint").alias("artist_id"),
-        _field(parts, 2, "double").alias("plays"),
-    )
-    ok = F.col("user_id").isNotNull() & F.col("artist_id").isNotNull() & F.col("plays").isNotNull()
-    return _checked(df, ok, strict).select("user_id", "artist_id", "plays")
+    return _parsed(lines, replace(LAYOUTS["plays"], separator=sep), strict)
 
 
 def parse_alias_lines(lines: DataFrame) -> DataFrame:
     """``alias<TAB>canonical`` lines -> ``(alias_id, canonical_id)``; one-field lines give a NULL target."""
-    parts = F.split(F.col("line"), "\t")
-    df = lines.select(
-        _field(parts, 0, "bigint").alias("alias_id"),
-        F.when(F.size(parts) >= 2, _field(parts, 1, "bigint")).alias("canonical_id"),
-    )
-    return df.where(F.col("alias_id").isNotNull())
+    return typed_fields(lines, LAYOUTS["aliases"]).where("alias_id is not null").select("alias_id", "canonical_id")
+
+
+def usable_alias_lines(lines: DataFrame) -> DataFrame:
+    """Alias lines with two numbers, without the placeholder pair of zeros; repeats are kept."""
+    return _parsed(lines, LAYOUTS["aliases"], strict=False)
 
 
 def parse_rating_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -61,13 +93,4 @@ def parse_rating_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
 
     Lines starting with ``#`` are comments.
     """
-    parts = F.split(F.col("line"), "[,\t]")
-    df = lines.where(~F.col("line").startswith("#")).select(
-        "line",
-        _field(parts, 0, "bigint").alias("user_id"),
-        _field(parts, 1, "bigint").alias("item_id"),
-        _field(parts, 2, "double").alias("rating"),
-        F.when(F.size(parts) >= 4, _field(parts, 3, "bigint")).alias("rated_at"),
-    )
-    ok = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()
-    return _checked(df, ok, strict).select("user_id", "item_id", "rating", "rated_at")
+    return _parsed(lines.where(~F.col("line").startswith("#")), LAYOUTS["ratings"], strict)

@@ -1,7 +1,7 @@
 """On-time flight CSV lines: field extraction and the validity rule.
 
 Lines are split at every comma with no quoting. Only fields 8 (carrier),
-16 (origin) and 17 (destination) are used, so the split is capped at 19
+15 (departure delay), 16 (origin) and 17 (destination) are used, so the split is capped at 19
 pieces: the long tail of a line is never broken into fields.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # 0-based positions of the fields the jobs use, and the minimum field count.
 CARRIER_FIELD = 8
+DELAY_FIELD = 15
 ORIGIN_FIELD = 16
 DEST_FIELD = 17
 MIN_FIELDS = 18
@@ -50,6 +51,21 @@ def scan_flights(lines: DataFrame) -> DataFrame:
     )
 
 
+def scan_departures(lines: DataFrame) -> DataFrame:
+    """``(carrier, origin, dest, delay)`` per line with enough fields.
+
+    ``delay`` is in minutes, negative when early, and NULL unless written as a whole number.
+    """
+    f = _fields(F.col("line"))
+    delay = F.get(f, DELAY_FIELD)
+    return lines.where(has_min_fields(F.col("line"))).select(
+        F.get(f, CARRIER_FIELD).alias("carrier"),
+        F.get(f, ORIGIN_FIELD).alias("origin"),
+        F.get(f, DEST_FIELD).alias("dest"),
+        F.when(delay.rlike(r"^[+-]?[0-9]+\z"), delay.try_cast("bigint")).alias("delay"),
+    )
+
+
 def is_valid_flight(carrier: Column, origin: Column, dest: Column) -> Column:
     """The validity rule: exact, case-sensitive comparison with the markers."""
     return ~(dest.isin(*DEST_MARKERS) | origin.isin(*ORIGIN_MARKERS) | carrier.isin(*CARRIER_MARKERS))

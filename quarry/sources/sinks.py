@@ -62,6 +62,12 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("errorifexists").text(path)
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet to a new folder and return them as stored; fails if ``path`` exists."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text back as ``(value)`` rows."""
     return spark.read.text(path)

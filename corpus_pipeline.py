@@ -14,8 +14,9 @@ from quarry.llm.mixing import mix
 from quarry.llm.packing import pack_documents
 from quarry.llm.repeated_text import remove_repeats
 from quarry.llm.simhash import keep_first_of_each_group
-from quarry.llm.tables import read, stored
+from quarry.llm.tables import read
 from quarry.llm.toxicity import keep_clean
+from quarry.session import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from quarry.llm.components import components
-from quarry.llm.tables import group_starts, groups_of, map_batches, meeting_groups, stored, texts_of
+from quarry.llm.tables import group_starts, groups_of, map_batches, meeting_groups, texts_of
+from quarry.operators.components import components
+from quarry.session import stored
 
 #: Steps kept in a fingerprint, each as one hexadecimal digit.
 SLOTS = 256

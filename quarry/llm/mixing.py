@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.numbering import numbered
-from quarry.llm.tables import read, stored
+from quarry.llm.tables import read
+from quarry.session import stored
 
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)

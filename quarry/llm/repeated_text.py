@@ -23,7 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import groups_of, meeting_groups, read, stored
+from quarry.llm.tables import groups_of, meeting_groups, read
+from quarry.session import stored
 
 MIN_BYTES = 200
 #: Bytes of the substrings that give a string its key; a power of two.

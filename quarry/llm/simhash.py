@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import components
-from quarry.llm.tables import group_starts, groups_of, map_batches, meeting_groups, read, stored, texts_of
+from quarry.llm.tables import group_starts, groups_of, map_batches, meeting_groups, read, texts_of
+from quarry.operators.components import components
+from quarry.session import stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

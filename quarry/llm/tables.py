@@ -9,24 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import work_dir
-
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table of a data folder."""
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared work folder, and read back.
-
-    Later jobs read the files, so a lost executor costs no recomputation.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
     """Apply a function from one Arrow batch to named columns, batch by batch."""
 

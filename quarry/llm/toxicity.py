@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import map_batches, read, stored, texts_of
+from quarry.llm.tables import map_batches, read, texts_of
+from quarry.session import stored
 
 #: Labelled examples that the index is fitted on at most, chosen by a hash of their ids.
 MAX_EXAMPLES = 16_000

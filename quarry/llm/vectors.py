@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import components
-from quarry.llm.tables import group_starts, groups_of, map_batches, meeting_groups, read, stored
+from quarry.llm.tables import group_starts, groups_of, map_batches, meeting_groups, read
+from quarry.operators.components import components
+from quarry.session import stored
 
 MIN_COSINE = 0.93
 TABLES = 8

@@ -159,11 +159,11 @@ def telling_starts(examples: DataFrame) -> list[str]:
                 starts = word_starts(text)
                 seen.update(starts)
                 toxic.update(starts if label else ())
-        rows = [(start, toxic[start], number) for start, number in seen.items() if toxic[start]]
+        rows = [(start, toxic[start], number) for start, number in seen.items()]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["start", "toxic", "seen"])
 
-    # Starts without toxic examples in a task are not sent, so what is seen is counted again below.
+    # Clean examples count against a start wherever they lie, so every task sends all starts it sees.
     total, all_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     likely = (
         examples.select("text", "toxic")

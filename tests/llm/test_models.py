@@ -34,6 +34,14 @@ def test_toxic_texts_are_told_from_clean_ones(spark):
     assert toxicity.score(docs, labels.limit(0)).agg(F.max("toxicity")).first()[0] == 0
 
 
+def test_telling_starts_do_not_depend_on_how_examples_are_spread(spark):
+    # The words are made up for the test; "common" is in all toxic texts and in most clean ones.
+    rows = [("gruntling common" if n % 5 == 0 else "plain common" if n % 5 < 4 else "plain", int(n % 5 == 0)) for n in range(100)]
+    examples = spark.createDataFrame(rows, "text string, toxic int")
+    found = [toxicity.telling_starts(examples.repartition(parts)) for parts in (1, 100)]
+    assert found == [["gru"], ["gru"]]
+
+
 def test_nearest_examples_equal_an_exhaustive_search():
     draw = random.Random(2)
     vectors = {tuple(sorted((t, draw.randint(1, 4)) for t in draw.sample(range(30), draw.randint(1, 6)))) for _ in range(500)}

@@ -3,8 +3,9 @@
 A text is aligned with a template like a careful reader would: words that occur once
 in both are anchors, the longest run of anchors in the same order is kept, and the
 gaps between them are aligned in the same way. The share of the template's words
-that find a partner tells how much of the notice is there. Only the surroundings
-of words that licences are known by are aligned.
+that find a partner tells how much of the notice is there. Names, versions and words
+like "Lesser" must be among them, since relatives share most of their wording. Only the
+surroundings of words that licences are known by are aligned.
 """
 
 from __future__ import annotations
@@ -13,12 +14,49 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.tables import read, texts_of
 
+#: The GNU licences: their full names, what their notices call the work, and their versions.
+GNU = {
+    "GPL": ("General", "program", ("1.0", "2.0", "3.0")),
+    "LGPL": ("Lesser General", "library", ("2.1", "3.0")),
+    "AGPL": ("Affero General", "program", ("3.0",)),
+}
+#: Parts of the Creative Commons licences.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def gnu_notices(short: str, name: str, work: str, version: str) -> list[str]:
+    """The usual notices of a GNU licence."""
+    number = version.removesuffix(".0")
+    return [
+        f"This work is licensed under the GNU {name} Public License, version {number}.",
+        f"Licensed under the {short} version {number}.",
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+        f"License as published by the Free Software Foundation, either version {number} of the License, or (at your option) any later version.",
+    ]
+
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
 #: Notices as their licences word them.
 TEMPLATES = {
     "Apache-2.0": [
@@ -26,25 +64,89 @@ TEMPLATES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
     "MIT": [
         "Released under the MIT License.",
+        "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD],
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
+        f"{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ],
+    "ISC": [
+        "Licensed under the ISC License.",
+        f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "0BSD": ["Licensed under the 0BSD License.", f"{_ISC}."],
+    "Zlib": [
+        "Licensed under the zlib License.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+        "and redistribute it freely, subject to the following restrictions",
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software",
+        "Released under the Unlicense.",
+    ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "This work is licensed under a Creative Commons Zero 1.0 Universal License.",
+    ],
+    "LGPL-2.0": gnu_notices("LGPL", "Library General", "library", "2.0"),
+    **{
+        f"MPL-{version}": [
+            f"Licensed under the Mozilla Public License, version {version}.",
+            f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}. If a copy of the MPL was "
+            "not distributed with this file, You can obtain one at",
+        ]
+        for version in ("1.0", "1.1", "2.0")
+    },
+    **{f"EPL-{version}": [f"Licensed under the Eclipse Public License, version {version}."] for version in ("1.0", "2.0")},
+    **{
+        f"{short}-{version}": gnu_notices(short, name, work, version)
+        for short, (name, work, versions) in GNU.items()
+        for version in versions
+    },
+    **{
+        f"CC-{short}-{version}": [
+            f"Licensed under CC {short} {version}.",
+            f"This work is licensed under a Creative Commons {name} {version} International License.",
+        ]
+        for short, name in CREATIVE_COMMONS.items()
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+    },
 }
+#: Words that tell a licence from its relatives: a notice with one more is another licence's.
+RELATIVES = frozenset("lesser library affero sa nd nc sharealike noderivatives noderivs noncommercial endorse".split())
+#: Words that name a licence, without which a notice is not its own.
+NAMES = RELATIVES | frozenset("apache mit bsd 0bsd isc zlib boost unlicense unencumbered cc0 zero mozilla eclipse gpl lgpl agpl".split())
 MIN_COVERAGE = 0.8
 #: Words near which a notice is sought.
-MARK = re.compile(r"licen[cs]|permission|redistribut", re.IGNORECASE)
-WORD = re.compile(r"[^\W_]+")
+MARK = re.compile(r"licen[cs]|permission|redistribut|unencumbered", re.IGNORECASE)
+#: Words, and version numbers as one word each, with or without a "v" before them.
+WORD = re.compile(r"v(?=\d)|\d+(?:\.\d+)*(?![^\W_])|[^\W_]+", re.IGNORECASE)
+
+
+def plain(word: str) -> str:
+    """A word in lower case; a version without the ``.0`` at its end."""
+    return word.lower().removesuffix(".0")
+
+
+def telling(words: list[str]) -> set[str]:
+    """The versions and names among words; "library" is one only in "GNU Library"."""
+    return {w for before, w in zip(["", *words], words) if w[0].isdigit() or w in NAMES and (w != "library" or before == "gnu")}
+
+
+@lru_cache(maxsize=None)
+def template_words(notice: str) -> tuple[list[str], set[str]]:
+    """The words of a template and those that a text must have to be told from others."""
+    words = [plain(word) for word in WORD.findall(notice)]
+    # The numbers of a list's items are often left out.
+    return words, {w for w in telling(words) if len(words) < 60 or not w.isdigit()}
 
 
 def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -92,20 +194,28 @@ def notices(text: str, templates: dict[str, list[str]] | None = None) -> list[tu
         return []
     spans = [(word.start(), word.end()) for word in WORD.finditer(text)]
     starts = [start for start, _ in spans]
-    words = [text[a:b].lower() for a, b in spans]
+    words = [plain(text[a:b]) for a, b in spans]
+    everywhere = set(words)
     found = set()
     for name, versions in (templates or TEMPLATES).items():
         for version in versions:
-            template = WORD.findall(version.lower())
+            template, needed = template_words(version)
+            least = MIN_COVERAGE * len(template)
+            if not needed <= everywhere or sum(map(everywhere.__contains__, template)) < least:
+                continue
             for mark in marks:
                 at = bisect_left(starts, mark)
                 low, high = max(0, at - len(template)), at + len(template)
+                if sum(map(set(words[low:high]).__contains__, template)) < least:
+                    continue
                 pairs = align(template, words[low:high])
                 # Partners that lie apart from the rest belong to other sentences.
                 while pairs and pairs[-1][1] - pairs[0][1] >= 1.5 * len(template):
                     pairs = pairs[1:] if pairs[1][1] - pairs[0][1] > pairs[-1][1] - pairs[-2][1] else pairs[:-1]
-                if len(pairs) >= MIN_COVERAGE * len(template):
-                    first, last = low + pairs[0][1], low + pairs[-1][1]
+                if len(pairs) < least or not needed <= telling([template[n] for n, _ in pairs]):
+                    continue
+                first, last = low + pairs[0][1], low + pairs[-1][1]
+                if telling(words[first : last + 1]) & RELATIVES <= needed:
                     found.add((len(pairs), len(pairs) / len(template), name, spans[first][0], spans[last][1]))
     kept: list[tuple[str, float, int, int]] = []
     for _, coverage, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):

@@ -127,3 +127,23 @@ def test_licences_are_found_in_place():
             assert [found[0] for found in licenses.notices(text)] == [name, name]
     assert licenses.notices("A driving license is released under the rules of the road, with permission.") == []
     assert licenses.align("a b c d".split(), "x a c b d".split())[0] == (0, 1)
+
+
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("Licensed under CC BY 3.0", "CC-BY-3.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+         "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", "GPL-2.0"),
+        ("Licensed under the LGPL v2.1", "LGPL-2.1"),
+        ("Released under the BSD 3-Clause License.", "BSD-3-Clause"),
+        ("Licensed under the Mozilla Public License, version 2.0", "MPL-2.0"),
+        ("Released under the Foo License.", None),
+        ("Licensed under CC BY-NC 7.0", None),
+    ],
+)
+def test_related_licences_are_told_apart(notice, name):
+    assert [found[0] for found in licenses.notices(f"Prose before. {notice} Prose after.")] == [name] * bool(name)

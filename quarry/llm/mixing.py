@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.numbering import numbered
-from quarry.llm.tables import read
+from quarry.llm.tables import read, with_row_keys
 from quarry.session import stored
 
 #: Weights of the sources in order of their names, repeating.
@@ -58,15 +58,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_re
     return shares.select("key", "source_size", target.alias("target"))
 
 
-def copies_to_take(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
+def copies_to_take(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, keys: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target`` and ``copies`` of every row.
 
     A null source is a source of its own, last in order. Texts that are null or
     have no words have size 0 and take part like others. Rows that repeat are
-    documents of their own.
+    documents of their own; columns named in ``keys`` tell them apart and are kept.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("none"))
-    sized = stored(docs.select("doc_id", key.alias("key"), word_count().alias("size")), "sizes")
+    sized = stored(docs.select("doc_id", *keys, key.alias("key"), word_count().alias("size")), "sizes")
     of_size = sized.groupBy("key", "size").agg(F.count("*").alias("alike"))
     sources = of_size.groupBy("key").agg(F.sum(F.col("size") * F.col("alike")).alias("source_size"))
     # "=" sorts before "n", so the source without a name comes last
@@ -92,23 +92,19 @@ def copies_to_take(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_rep
 
     position = F.col("smaller") + F.col("number")
     return (
-        numbered(sized, ["key", "size"], ["doc_id"], "number")
+        numbered(sized, ["key", "size"], ["doc_id"], "number", keys)
         .join(plan, ["key", "size"])
         .withColumn("copies", crossed(position, position + 1, F.col("start")))
-        .select("doc_id", "size", "source_size", "target", "copies")
+        .select("doc_id", *keys, "size", "source_size", "target", "copies")
     )
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
     """The documents of the mix, all columns kept, each as often as it is taken."""
-    taken = copies_to_take(docs, weights, most_repeats).select("doc_id", "copies")
-    # Rows that repeat a doc_id share out what that id takes.
-    shared = taken.groupBy("doc_id").agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
-    alone = docs.join(shared.where("_rows = 1 and _copies > 0"), "doc_id")
-    again = docs.join(shared.where("_rows > 1 and _copies > 0"), "doc_id").dropDuplicates(["doc_id"])
-    once = alone.unionByName(again)
+    rows = with_row_keys(docs)
+    taken = copies_to_take(rows, weights, most_repeats, ("_row",)).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
     copy = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return once.withColumn("_copy", copy).select(docs.columns)
+    return rows.join(taken, "_row").withColumn("_copy", copy).select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

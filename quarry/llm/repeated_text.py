@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import groups_of, meeting_groups, read
+from quarry.llm.tables import groups_of, meeting_groups, read, with_row_keys
 from quarry.session import stored
 
 MIN_BYTES = 200
@@ -293,7 +293,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         kept = [t if t is None or s is None else without(t.encode(), merged(s)).decode(errors="ignore") for t, s in zip(text, spans)]
         return pd.Series(kept, dtype=object)
 
-    return _with_spans(docs).withColumn("text", rest("text", "_spans")).select(docs.columns)
+    # Spans are joined by id, which may be null; the row key stands in for it.
+    rows = with_row_keys(docs).withColumnRenamed("doc_id", "_doc_id").withColumnRenamed("_row", "doc_id")
+    cleaned = _with_spans(rows).withColumn("text", rest("text", "_spans"))
+    return cleaned.drop("doc_id").withColumnRenamed("_doc_id", "doc_id").select(docs.columns)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import group_starts, groups_of, map_batches, meeting_groups, read, texts_of
+from quarry.llm.tables import group_starts, groups_of, map_batches, meeting_groups, read, texts_of, with_row_keys
 from quarry.operators.components import components
 from quarry.session import stored
 
@@ -172,9 +172,13 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first_of_each_group(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest ``doc_id``, all columns kept.
+    """One row of each near-duplicate group, that with the smallest ``doc_id``, all columns kept.
 
-    Of rows that repeat the kept ``doc_id``, one stays.
+    Rows are told apart by a key of their own, so those of other groups stay even if
+    their ``doc_id`` is null or taken. A null ``doc_id`` comes after all others.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = with_row_keys(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(place.alias("doc_id"), "text"))
+    kept = groups.where("doc_id._row = component_id._row").select("doc_id._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

@@ -9,12 +9,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table of a data folder."""
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with a unique ``_row``, stored so that every later step sees the same.
+
+    Ids may be null or shared by different documents; this key never is.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
     """Apply a function from one Arrow batch to named columns, batch by batch."""
 

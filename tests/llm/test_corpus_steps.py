@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm import licenses, mixing, packing, repeated_text, token_counts
+from quarry.llm import licenses, mixing, packing, repeated_text, simhash, token_counts
 from quarry.llm.word_tokens import word_tokenizer
 
 ODD = [None, "", " ", "Don't stop\x1cnow", "Ünïcödé ’quotes’ x² 12½ _a_b", "<|endoftext|> end", "ﬁne İstanbul", "a" * 9000]
@@ -147,3 +147,17 @@ def test_licences_are_found_in_place():
 )
 def test_related_licences_are_told_apart(notice, name):
     assert [found[0] for found in licenses.notices(f"Prose before. {notice} Prose after.")] == [name] * bool(name)
+
+
+def test_documents_with_null_or_shared_ids_stay(spark):
+    draw = random.Random(6)
+    texts = [" ".join(f"w{draw.randrange(5000)}" for _ in range(80)) for _ in range(12)]
+    ids = [None, None, None, 7, 7, 7, 8, 9, 10, 11, 12, 13]
+    rows = [(i, text, "one") for i, text in zip(ids, texts)]
+    docs = spark.createDataFrame([*rows, (20, texts[7], "one"), (None, texts[8], "one")], "doc_id long, text string, source string")
+    kept = [tuple(r) for r in simhash.keep_first_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted(rows, key=str)
+    unique = spark.createDataFrame(rows, docs.schema)
+    assert sorted(map(tuple, mixing.mix(unique).collect()), key=str) == sorted(rows, key=str)
+    rest = repeated_text.remove_repeats(docs).collect()
+    assert sorted(r.text for r in rest) == sorted([*(t for n, t in enumerate(texts) if n not in (7, 8)), *[""] * 4])

@@ -1,15 +1,12 @@
 """Scores texts by an n-gram language model of the corpus.
 
-Every word has its add-one probability, from counts of all training words. What
-context adds is learnt on word classes: a word that makes up at least a millionth of
-the training words is a class of its own, and rarer ones go by their last two
-bytes, which tell much about language and grammar. Sequences of up to three
-classes lie in a trie. A level is one rising sequence of numbers, each the place of
-the context in the level above followed by the class, in Elias-Fano form; a
-successor is looked up among the entries of its context. Probabilities are smoothed
-by the shorter contexts and kept in 16 bits. Shares of the training words bound each
-level to a million entries, so the trie can go to every task; the counts of rare words
-grow with the corpus and are joined.
+Every word, pair and triple of words counts, however rare. Sequences are known by
+hashes and dealt by them to shards. A group of texts sends each of its sequences
+once, with how often its training texts hold it; the shard adds up the counts of
+all groups, keeps the sequences seen in training as rising numbers in Elias-Fano
+form, looks up what each group asked for, and sends the totals back. So no task holds
+more than its share of the model. A word's probability after its context mixes the
+counts of the longer sequence with the probability after the shorter context.
 """
 
 from __future__ import annotations
@@ -24,47 +21,41 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import read, texts_of
+from quarry.llm.tables import group_starts, groups_of, read, texts_of
 from quarry.session import stored
 
 ORDER = 3
-#: Least share of the training words, for a word to be a class and a sequence to be kept.
-MIN_SHARE = 1e-6
 #: Occurrences that a shorter context counts for.
 SMOOTHING = 20.0
-CLASS_BITS = 21
-#: A unit of the stored logarithms.
-STEP = 1 / 4096
+#: Characters of the texts that are counted and scored together.
+GROUP_CHARACTERS = 2_000_000
+#: Bits of a sequence's hash: those that choose its shard, and the others.
+SHARD_BITS, REST_BITS = 11, 40
+#: Rows of sequences that a shard task looks at together, at least.
+SHARD_ROWS = 1024
 #: Words that a worker remembers; beyond that it starts afresh.
 REMEMBERED = 300_000
-#: Texts that a task works on at once, which bounds its memory.
-TEXTS_AT_ONCE = 1500
 #: The token that ends each text, which no word can be.
 END = b"\n"
 
 
 class Words(dict):
-    """A worker's numbers for the words it has met, and for each a code and, given a trie, its class.
+    """A worker's numbers for the words it has met, and a 64-bit hash of each."""
 
-    A code is 48 bits of a hash followed by the word's last two bytes.
-    """
-
-    def __init__(self, trie: Trie | None = None) -> None:
-        self.trie = trie
+    def __init__(self) -> None:
         self._forget()
 
     def _forget(self) -> None:
         self.clear()
-        self.found = array("q")
-        self.codes = self.classes = np.zeros(0, np.int64)
+        self.found = array("Q")
 
     def __missing__(self, word: bytes) -> int:
-        self.found.append((xxhash.xxh3_64_intdigest(word) >> 17 << 16) | int.from_bytes(word[-2:], "big"))
+        self.found.append(xxhash.xxh3_64_intdigest(word))
         number = self[word] = len(self)
         return number
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all words, each text followed by an end, and the place of each end."""
+        """The hashes of all words, each text followed by an end, and the place of each end."""
         if len(self) > REMEMBERED:
             self._forget()
         numbers, ends, number = array("i"), [], self.__getitem__
@@ -72,11 +63,7 @@ class Words(dict):
             numbers.extend(map(number, text.encode().lower().split()))
             ends.append(len(numbers))
             numbers.append(number(END))
-        new = np.array(self.found[len(self.codes) :], np.int64)
-        self.codes = np.concatenate([self.codes, new])
-        if self.trie:
-            self.classes = np.concatenate([self.classes, self.trie.classes(new)])
-        return np.frombuffer(numbers, np.int32), np.array(ends)
+        return np.array(self.found, np.uint64)[np.frombuffer(numbers, np.int32)], np.array(ends)
 
 
 class RisingNumbers:
@@ -121,146 +108,113 @@ class RisingNumbers:
         return places
 
 
-class Trie:
-    """Class sequences with smoothed probabilities; built level by level."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, endings: np.ndarray, mass: np.ndarray) -> None:
-        """Takes frequent words and their counts, and counts and add-one mass of rare words by ending."""
-        self.words = words
-        self.levels: list[RisingNumbers] = []
-        self.class_counts = np.concatenate([counts, endings]).astype(float)
-        share = np.concatenate([counts + 1.0, mass])
-        self.logs = [self._stored(share / share.sum())]
-        self.rests: list[np.ndarray] = []
-        self.entry_counts = self.class_counts
-
-    @staticmethod
-    def _stored(shares: np.ndarray) -> np.ndarray:
-        """Shares as 16-bit logarithms; 0 stands for none."""
-        logs = -np.log10(np.maximum(shares, 1e-300)) / STEP
-        return np.where(shares > 0, np.minimum(logs.round() + 1, 65535), 0).astype(np.uint16)
-
-    @staticmethod
-    def _log(stored_logs: np.ndarray) -> np.ndarray:
-        return (1.0 - stored_logs) * STEP
-
-    def opened(self) -> Trie:
-        """Ready for searches, in the task that uses it."""
-        for level in self.levels:
-            level.opened()
-        return self
+def sequences(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Numbers of the sequences of one, two and three words that end at each word, one row for each length.
+
+    The two low bits tell the length. Texts start after an end; where a longer
+    sequence would reach into the text before, the shorter one stands.
+    """
+    rows, found = [words], words
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    for length in range(2, ORDER + 1):
+        before = np.roll(found, 1)
+        found = (before ^ (before >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words
+        found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        rows.append(found)
+    bits = np.uint64(64 - SHARD_BITS - REST_BITS)
+    numbers = np.stack([(row >> bits) & ~np.uint64(3) | np.uint64(n) for n, row in enumerate(rows)]).astype(np.int64)
+    for length in range(2, ORDER):
+        numbers[length, starts] = numbers[length - 1, starts]
+    return numbers
+
+
+def log_shares(counts: np.ndarray, ends: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Logarithms of each word's probability after its context.
+
+    Takes the training counts of ``sequences`` and the probability of each word alone.
+    """
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    share = alone
+    for length in range(1, len(counts)):
+        # What ends at the word before is the context.
+        context = np.roll(counts[length - 1], 1)
+        longer = (counts[length] + SMOOTHING * share) / (context + SMOOTHING)
+        if length > 1:
+            longer[starts] = share[starts]
+        share = longer
+    return np.log10(share)
 
-    def classes(self, codes: np.ndarray) -> np.ndarray:
-        """The class of each word."""
-        place = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
-        return np.where(self.words[place] == codes, place, len(self.words) + (codes & 0xFFFF))
-
-    def sequences_at(self, classes: np.ndarray, ends: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """By length, the place of the sequence before each token, and of that up to the token, or -1.
-
-        Texts start after an end. The first list also has the longest sequences, which no level follows.
-        """
-        contexts, places = [np.concatenate([[classes[ends[0]]], classes[:-1]])], []
-        for level in self.levels:
-            context = contexts[-1]
-            places.append(level.find(np.where(context >= 0, context << CLASS_BITS | classes, -1)))
-            following = np.concatenate([[-1], places[-1][:-1]])
-            following[ends[:-1] + 1] = -1
-            contexts.append(following)
-        return contexts, places
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add sequences one longer, as numbers of context and class in rising order."""
-        context, last = keys >> CLASS_BITS, keys & ((1 << CLASS_BITS) - 1)
-        kept = np.bincount(context, counts, len(self.entry_counts))
-        total = self.entry_counts + SMOOTHING
-        rest = np.maximum(self.entry_counts - kept, 0) + SMOOTHING
-        self.rests.append(self._stored(rest / total))
-        shorter = 10 ** self._shorter(context, last)
-        self.levels.append(RisingNumbers(keys, 2 * CLASS_BITS))
-        self.logs.append(self._stored(counts / total[context] + rest[context] / total[context] * shorter))
-        self.sequences = (context, last)
-        self.entry_counts = counts.astype(float)
-
-    def _shorter(self, context: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Logarithms of the classes after all but the first of their context."""
-        if not self.levels:
-            return self._log(self.logs[0][last])
-        return self.log_shares(last, [self.sequences[1][context]])
-
-    def log_shares(self, classes: np.ndarray, contexts: list[np.ndarray], places: list[np.ndarray] | None = None) -> np.ndarray:
-        """Logarithms of the probability of each class after its contexts, from short to long."""
-        places = places or [
-            level.find(np.where(context >= 0, context << CLASS_BITS | classes, -1)) for level, context in zip(self.levels, contexts)
-        ]
-        value = self._log(self.logs[0][classes])
-        for logs, rests, context, place in zip(self.logs[1:], self.rests, contexts, places):
-            known = np.flatnonzero(context >= 0)
-            value[known] += self._log(rests[context[known]])
-            kept = np.flatnonzero(place >= 0)
-            value[kept] = self._log(logs[place[kept]])
-        return value
-
-    def gain(self, classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """What context adds to the logarithm of each token's probability; nothing for endings never seen."""
-        alone = self.logs[0][classes]
-        return np.where(alone > 0, self.log_shares(classes, *self.sequences_at(classes, ends)) - self._log(alone), 0.0)
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of few texts each."""
-    return (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
-
-
-def word_counts(training: DataFrame) -> DataFrame:
-    """``word`` (its code), ``count`` of all words of the training texts, ends included."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words()
-        for batch in _parts(batches):
-            counts = np.bincount(words.read(texts_of(batch))[0])
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(words.codes[seen]), pa.array(counts[seen])], ["word", "count"])
+def _binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the values between every two edges."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
 
-    return training.select("text").mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
+def _values(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values of all rows of a binary column."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-def _next_level(training: DataFrame, trie: Trie, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent sequences one class longer than the trie has, and their counts."""
-    shared = training.sparkSession.sparkContext.broadcast(trie)
+
+def _asked(texts: DataFrame) -> DataFrame:
+    """The different sequences of each group of texts by shard, with their counts in its training texts."""
+    placed = texts.repartition("part").sortWithinPartitions("part")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value.opened()
-        words = Words(model)
-        for batch in _parts(batches):
-            numbers, ends = words.read(texts_of(batch))
-            classes = words.classes[numbers]
-            context = model.sequences_at(classes, ends)[0][-1]
-            seen = context >= 0
-            keys = np.unique(context[seen] << CLASS_BITS | classes[seen], return_counts=True)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, keys)], ["key", "count"])
-
-    counts = training.select("text").mapInArrow(run, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-    found = counts.where(F.col("count") >= least).toArrow().sort_by("key")
-    return found["key"].to_numpy(), found["count"].to_numpy()
-
-
-def fit(training: DataFrame, order: int = ORDER) -> tuple[Trie, DataFrame, int, int]:
-    """The trie, the table of all word counts, the number of training tokens and of different ones."""
-    counts = stored(word_counts(training), "word-counts")
-    tokens, different = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("count") >= tokens * MIN_SHARE).toArrow().sort_by("word")
-    rare = counts.where(F.col("count") < tokens * MIN_SHARE).groupBy(F.col("word").bitwiseAND(F.lit(0xFFFF)).alias("ending"))
-    endings, mass = np.zeros(1 << 16), np.zeros(1 << 16)
-    for row in rare.agg(F.sum("count").alias("count"), F.count("*").alias("words")).collect():
-        endings[row["ending"]], mass[row["ending"]] = row["count"], row["count"] + row["words"]
-    words = frequent["word"].to_numpy() if tokens else np.array([-1])
-    trie = Trie(words, frequent["count"].to_numpy() if tokens else np.array([0]), endings, mass)
-    for _ in range(order - 1):
-        trie.add_level(*_next_level(training, trie, max(2, tokens * MIN_SHARE)))
-        # Searches while the next level is built need what the tasks open for themselves.
-        trie.levels[-1].opened()
-    return trie, counts, tokens, different
+        words = Words()
+        for table in groups_of(batches, ["part"]):
+            starts = group_starts(table, ["part"])
+            for start, end in zip(starts, [*starts[1:], table.num_rows]):
+                group = table.slice(start, end - start)
+                hashes, ends = words.read(texts_of(group))
+                trained = np.repeat(group.column("trained").to_numpy(), np.diff(ends, prepend=-1))
+                numbers = sequences(hashes, ends)
+                # Where the shorter sequence stands for a longer one, it is counted once.
+                counted = np.broadcast_to(trained, numbers.shape).copy()
+                counted[2:, np.concatenate([[0], ends[:-1] + 1])] = False
+                different = np.unique(numbers)
+                own, times = np.unique(numbers[counted], return_counts=True)
+                counts = np.zeros(len(different), np.uint32)
+                counts[np.searchsorted(different, own)] = times
+                shards, first = np.unique(different >> REST_BITS, return_index=True)
+                edges = np.append(first, len(different))
+                part = np.full(len(shards), group.column("part")[0].as_py())
+                high = ((different >> 32) & 0xFF).astype(np.uint8)
+                columns = [_binary(high, edges), _binary(different.astype(np.uint32), edges), _binary(counts, edges)]
+                yield pa.RecordBatch.from_arrays([pa.array(shards.astype(np.int32)), pa.array(part), *columns], ["shard", "part", "high", "low", "counts"])
+
+    return placed.mapInArrow(run, "shard int, part long, high binary, low binary, counts binary")
+
+
+def _answered(asked: DataFrame) -> DataFrame:
+    """``part``, ``shard``, ``totals`` of the asked sequences in order.
+
+    Rows without a part hold the number of training ``tokens`` and of ``different`` words.
+    """
+    placed = asked.repartition("shard").sortWithinPartitions("shard")
+    names = ["part", "shard", "totals", "tokens", "different"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups_of(batches, ["shard"], SHARD_ROWS):
+            high, low, counts = (_values(table.column(c), kind) for c, kind in (("high", np.uint8), ("low", np.uint32), ("counts", np.uint32)))
+            sizes = np.array([len(row) for row in table.column("high").to_pylist()])
+            shards = table.column("shard").to_numpy().astype(np.int64)
+            numbers = np.repeat(shards << REST_BITS, sizes) | high.astype(np.int64) << 32 | low
+            trained = np.flatnonzero(counts)
+            known, place = np.unique(numbers[trained], return_inverse=True)
+            totals = np.bincount(place, counts[trained], len(known)).astype(np.int64)
+            least = int(shards[0]) << REST_BITS
+            index = RisingNumbers(known - least, int(numbers.max() - least).bit_length()).opened()
+            found = index.find(numbers - least)
+            answer = np.where(found >= 0, np.append(totals, 0)[found], 0)
+            edges, none = np.concatenate([[0], sizes.cumsum()]), pa.nulls(len(sizes), pa.int64())
+            yield pa.RecordBatch.from_arrays([table.column("part").combine_chunks(), pa.array(shards), _binary(answer, edges), none, none], names)
+            single = totals[known & 3 == 0]
+            yield pa.RecordBatch.from_pylist(
+                [{"part": None, "shard": None, "totals": None, "tokens": int(single.sum()), "different": len(single)}],
+                pa.schema([("part", pa.int64()), ("shard", pa.int64()), ("totals", pa.binary()), ("tokens", pa.int64()), ("different", pa.int64())]),
+            )
+
+    return placed.mapInArrow(run, "part long, shard long, totals binary, tokens long, different long")
 
 
 def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
@@ -271,67 +225,40 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
     (that of the model). A null text counts as empty. Rows that repeat both id and
     text give one row.
     """
-    training = docs.where(trained_on)
-    trie, counts, tokens, different = fit(training)
-    frequent_counts = trie.class_counts[: len(trie.words)]
-    shared = docs.sparkSession.sparkContext.broadcast((trie, frequent_counts))
+    text = F.coalesce("text", F.lit(""))
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    part = F.pmod(F.xxhash64("doc_id", text), F.lit(characters // GROUP_CHARACTERS + 1))
+    texts = docs.select(part.alias("part"), "doc_id", text.alias("text"), F.coalesce(trained_on, F.lit(False)).alias("trained"))
+    answers = stored(_answered(_asked(texts)), "sequence-counts")
+    tokens, different = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen = shared.value
-        words = Words(model.opened())
-        for batch in _parts(batches):
-            numbers, ends = words.read(texts_of(batch))
-            sizes = np.diff(ends, prepend=-1)
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            codes, classes = words.codes[numbers], words.classes[numbers]
-            own = classes < len(model.words)
-            count = np.where(own, seen[np.minimum(classes, len(seen) - 1)], 0)
-            base = np.bincount(row, np.log10(count + 1), len(sizes))
-            gain = np.bincount(row, model.gain(classes, ends), len(sizes))
-            known_words = np.bincount(row, count > 0, len(sizes)).astype(np.int64)
-            rare = np.flatnonzero(~own)
-            # One row for each text, and one for each rare word in it, whose count is joined.
-            rows = np.concatenate([np.arange(len(sizes)), row[rare]])
-            nothing = np.zeros(len(rare))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(name).take(pa.array(rows)) for name in ("doc_id", "text_id")),
-                    pa.array(np.concatenate([codes[ends - sizes + 1], codes[rare]])),
-                    pa.array(np.concatenate([sizes, nothing.astype(np.int64)])),
-                    pa.array(np.concatenate([known_words, nothing.astype(np.int64)])),
-                    pa.array(np.concatenate([base, nothing])),
-                    pa.array(np.concatenate([gain, nothing])),
-                ],
-                ["doc_id", "text_id", "word", "tokens", "known", "base", "gain"],
-            )
+    own = texts.select("part", F.lit(-1).cast("long").alias("shard"), "doc_id", "text", F.lit(None).cast("binary").alias("totals"))
+    sent = answers.where("part is not null").select("part", "shard", F.lit(None).cast(kind).alias("doc_id"), F.lit(None).cast("string").alias("text"), "totals")
+    together = own.unionByName(sent).repartition("part").sortWithinPartitions("part", "shard")
 
-    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id"), "text")
-    parts = texts.mapInArrow(run, f"doc_id {kind}, text_id long, word long, tokens long, known long, base double, gain double")
-    rare_counts = counts.where(F.col("count") < tokens * MIN_SHARE)
-    is_text = F.col("tokens") > 0
-    rare_count = F.when(is_text, 0).otherwise(F.coalesce("count", F.lit(0)))
-    sums = (
-        parts.join(rare_counts, "word", "left")
-        .groupBy("doc_id", "text_id")
-        .agg(
-            F.count(F.when(is_text, 1)).alias("rows"),
-            F.sum("tokens").alias("tokens"),
-            F.sum(F.col("known") + (rare_count > 0).cast("long")).alias("known"),
-            F.sum(F.col("base") + F.log10(rare_count + 1)).alias("base"),
-            F.sum("gain").alias("gain"),
-        )
-    )
-    each = {name: F.col(name) / F.col("rows") for name in ("tokens", "known", "base", "gain")}
-    base_score = each["base"] - each["tokens"] * F.log10(F.lit(float(tokens + different + 1)))
-    return sums.select(
-        "doc_id",
-        each["tokens"].cast("long").alias("n_tokens"),
-        each["known"].cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        base_score.alias("base_score"),
-        (base_score + each["gain"]).alias("score"),
-    )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Words()
+        for table in groups_of(batches, ["part"]):
+            starts = group_starts(table, ["part"])
+            for start, end in zip(starts, [*starts[1:], table.num_rows]):
+                group = table.slice(start, end - start)
+                rows = int(np.searchsorted(group.column("shard").to_numpy(), 0))
+                totals, group = _values(group.column("totals").slice(rows), np.int64), group.slice(0, rows)
+                hashes, ends = words.read(texts_of(group))
+                numbers = sequences(hashes, ends)
+                counts = totals[np.searchsorted(np.unique(numbers), numbers)]
+                sizes = np.diff(ends, prepend=-1)
+                row = np.repeat(np.arange(rows), sizes)
+                alone = (counts[0] + 1) / (tokens + different + 1)
+                known = np.bincount(row, counts[0] > 0, rows).astype(np.int64)
+                base, score = (np.bincount(row, logs, rows) for logs in (np.log10(alone), log_shares(counts, ends, alone)))
+                once = {key: n for n, key in enumerate(zip(group.column("doc_id").to_pylist(), group.column("text").to_pylist()))}
+                found = pa.table([group.column("doc_id"), *map(pa.array, (sizes, known, base, score))], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                yield from found.take(pa.array(list(once.values()))).combine_chunks().to_batches()
+
+    scores = together.mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

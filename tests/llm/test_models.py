@@ -81,11 +81,28 @@ def test_language_model_learns_context(spark):
 
 
 def test_shares_after_a_context_sum_to_one():
-    words = np.arange(5) << 16
-    trie = language_model.Trie(words, np.array([40, 30, 20, 10, 5]), np.zeros(1 << 16), np.zeros(1 << 16))
-    pairs = np.array([(0, 1), (0, 2), (1, 0), (3, 4)])
-    trie.add_level(pairs[:, 0] << language_model.CLASS_BITS | pairs[:, 1], np.array([25, 10, 20, 6]))
-    trie.levels[0].opened()
-    for context in range(5):
-        shares = 10 ** trie.log_shares(np.arange(5), [np.full(5, context)])
-        assert shares.sum() == pytest.approx(1, abs=2e-3)
+    # Counts of five words alone, after one context seen 45 times, and after a longer one seen 9 times.
+    alone, pairs, triples = np.array([40, 30, 20, 10, 5]), np.array([25, 10, 0, 4, 6]), np.array([9, 0, 0, 0, 0])
+    shares = []
+    for word in range(5):
+        counts = np.array([[7, 45, alone[word], 1], [7, 9, pairs[word], 1], [7, 9, triples[word], 1]])
+        shares.append(10 ** language_model.log_shares(counts, np.array([3]), np.full(4, alone[word] / alone.sum()))[2])
+    assert sum(shares) == pytest.approx(1)
+
+
+def test_every_sequence_counts_however_rare(spark):
+    draw = random.Random(9)
+    texts = [" ".join(draw.choices(PLAIN[:30], k=draw.randint(0, 200))) for _ in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 40).collect()}
+    tokens = [["\n", *text.split(), "\n"] for text in texts]
+    seen = Counter(tuple(t[n : n + k]) for t in [*tokens[:40], tokens[0]] for k in (1, 2, 3) for n in range(k == 1, len(t) - k + 1))
+    total = sum(n for key, n in seen.items() if len(key) == 1) + sum(len(key) == 1 for key in seen) + 1
+    for n, text in enumerate(tokens):
+        want = 0.0
+        for at in range(1, len(text)):
+            share = (seen[text[at],] + 1) / total
+            for k in range(1, min(at, 2) + 1):
+                share = (seen[tuple(text[at - k : at + 1])] + 20 * share) / (seen[tuple(text[at - k : at])] + 20)
+            want += math.log10(share)
+        assert got[n] == pytest.approx(want)

@@ -103,7 +103,8 @@ def manifest(leaves: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
     """
     # "" sorts before "=", so the source without a name comes first
     keyed = leaves.withColumn("tree", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")))
-    placed = number_rows(keyed, ["tree", "doc_id", "leaf"], "place")
+    # stored first, for ordering reads its input twice
+    placed = number_rows(stored(keyed, "manifest-leaves"), ["tree", "doc_id", "leaf"], "place")
     sizes = placed.groupBy("tree").agg(F.min("place").alias("first"), F.count("*").alias("nodes"))
     sources = stored(number_rows(sizes, ["tree"], "source_place"), "manifest-sources")
     count, most = sources.agg(F.count("*"), F.coalesce(F.max("nodes"), F.lit(0))).first()

@@ -14,7 +14,7 @@ from quarry.operators.grouping import top_k
 from quarry.plans.links import unrolled_pagerank_sql
 from quarry.session import materialize, work_dir
 from quarry.sources import papers as src
-from quarry.sources.sinks import write_row_text, write_table
+from quarry.sources.sinks import row_lines, write_lines_once, write_table
 from quarry.sources.tables import read_table
 
 TOP_K = 10
@@ -180,8 +180,8 @@ def citation_rank_job_of(lines: DataFrame, out_dir: str, state_dir: str) -> Cita
     """Tagged citation lines -> top papers, degree distribution and edge list, written as tuples.
 
     The paper table is parsed once and checkpointed. PageRank rounds are kept
-    in ``state_dir``; calling again with the same folder after a stop resumes
-    from the last finished round.
+    in ``state_dir``; calling again with the same folders after a stop resumes
+    from the last finished round and writes only the outputs that are missing.
     """
     papers = materialize(src.scan_papers(lines))
     edges = src.extract_citations(papers)
@@ -191,16 +191,23 @@ def citation_rank_job_of(lines: DataFrame, out_dir: str, state_dir: str) -> Cita
     out = CitationRankOutput(
         top.select("title", "in_degree", "score"), f"{out_dir}/top", f"{out_dir}/distribution", f"{out_dir}/edges"
     )
-    write_row_text(top.orderBy("pos"), ["title", "in_degree", "score"], "tuple", out.top_path)
-    write_row_text(graph.degree_distribution(deg, "in_degree", n), ["in_degree", "fraction"], "tuple", out.distribution_path)
-    write_row_text(edges, ["src", "dst"], "tuple", out.edges_path)
+    outputs = {
+        "top": (row_lines(top.orderBy("pos"), ["title", "in_degree", "score"], "tuple"), out.top_path),
+        "distribution": (row_lines(graph.degree_distribution(deg, "in_degree", n), ["in_degree", "fraction"], "tuple"), out.distribution_path),
+        "edges": (row_lines(edges, ["src", "dst"], "tuple"), out.edges_path),
+    }
+    for name, (rows, path) in outputs.items():
+        write_lines_once(rows, path, state_dir, name)
     return out
 
 
-def citation_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Citation records to the ten top papers, plus the degree distribution and edge list outputs."""
+def citation_rank_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
+    """Citation records to the ten top papers, plus the degree distribution and edge list outputs.
+
+    Given the same two folders after a stop, it goes on where it was.
+    """
     base = work_dir(spark, "citation-rank")
-    return citation_rank_job_of(_lines(spark, data_dir), f"{base}/out", f"{base}/state").top
+    return citation_rank_job_of(_lines(spark, data_dir), out_dir or f"{base}/out", state_dir or f"{base}/state").top
 
 
 # ---------------------------------------------------------------- reference SQL

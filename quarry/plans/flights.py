@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.grouping import most_frequent, sort_within_groups, top_k
-from quarry.session import materialize, path_exists, work_dir
+from quarry.session import materialize, path_exists, stored, work_dir
 from quarry.sources import flights as src
 from quarry.sources.sinks import key_value_line, write_key_value_text, write_lines, write_table
 from quarry.sources.tables import read_table
@@ -141,12 +141,17 @@ LINES_PER_WRITE_TASK = 1 << 20
 
 @dataclass
 class IngestReport:
-    """Files loaded by one :func:`ingest_flight_files` call."""
+    """What one :func:`ingest_flight_files` call loaded; ``files`` has one ``file_name`` for each new file."""
 
-    new_files: list[str]
+    files: DataFrame
     table_path: str
     rejects_path: str
 
+    @property
+    def new_files(self) -> list[str]:
+        """The names of the new files in order."""
+        return sorted(row.file_name for row in self.files.collect())
+
 
 FLIGHT_SCHEMA = T.StructType(
     [
@@ -174,25 +179,23 @@ def ingest_flight_files(
 ) -> IngestReport:
     """Load raw flight lines into a typed flights table partitioned by source file.
 
-    Only files not yet in the table are loaded (all files in ``lines`` when
-    ``reload``). Each call appends one new load of its files; readers take
-    the newest finished load of each file, so rerunning after a stop, or
-    loading a file again, leaves exactly one row per ``(file_name, line_no)``
-    and deletes nothing. Invalid lines go to the reject table with a reason;
-    rejects are written before rows, so a file present in the table always
-    has its rejects stored.
+    Only files not yet loaded are taken (all files in ``lines`` when ``reload``),
+    whether or not they have a valid line. Each call appends one new load of its
+    files; readers take the newest finished load of each file, so rerunning
+    after a stop, or loading a file again, leaves exactly one row per
+    ``(file_name, line_no)`` and deletes nothing. Invalid lines go to the
+    reject table with a reason; rejects are written before rows, so a file that
+    counts as loaded always has its rejects stored.
     """
     spark = lines.sparkSession
     pending = lines
     if not reload:
-        stored = sorted(latest_loads(spark, table_path, "file_name"))
-        if stored:
-            done = spark.createDataFrame([(n,) for n in stored], "file_name string")
-            pending = lines.join(done, "file_name", "left_anti")
+        done = latest_loads(spark, table_path).select(F.col("key").alias("file_name"))
+        pending = lines.join(done, "file_name", "left_anti")
+    files = stored(pending.select("file_name").distinct(), "new-flight-files")
+    if files.isEmpty():
+        return IngestReport(files, table_path, rejects_path)
     typed = src.typed_flight_rows(pending)
-    new_files = [r[0] for r in pending.select("file_name").distinct().collect()]
-    if not new_files:
-        return IngestReport([], table_path, rejects_path)
 
     def store(df: DataFrame, path: str) -> None:
         # One shuffle on (file, block of line numbers): every task holds at most
@@ -205,11 +208,11 @@ def ingest_flight_files(
             .dropDuplicates(["file_name", "_block", "line_no"])
             .drop("_block")
         )
-        append_load(deduped, path, "file_name")
+        append_load(deduped, path, "file_name", keys=files)
 
     store(typed.where(F.col("reason").isNotNull()).select(*(f.name for f in REJECT_SCHEMA.fields)), rejects_path)
     store(typed.where(F.col("reason").isNull()).select(*(f.name for f in FLIGHT_SCHEMA.fields)), table_path)
-    return IngestReport(sorted(new_files), table_path, rejects_path)
+    return IngestReport(files, table_path, rejects_path)
 
 
 def read_flights_table(spark: SparkSession, table_path: str) -> DataFrame:

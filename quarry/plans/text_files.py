@@ -1,15 +1,16 @@
-"""Raw text files of links, plays, aliases and ratings loaded into typed tables."""
+"""Raw text files loaded into tables: typed rows of numbers, and lines with their places."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import path_exists
 from quarry.sources.delimited import LAYOUTS, typed_fields
 from quarry.sources.sinks import write_table
+from quarry.sources.text_lines import number_text_lines
 
 
 def load_text_tables(sources: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -37,3 +38,20 @@ def load_text_tables(sources: dict[str, DataFrame], out_dir: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, counts)
+
+
+def number_text_files(spark: SparkSession, folders: dict[str, str], out_dir: str, name_col: str | None = None) -> DataFrame:
+    """Write the lines of each source's text files with file name and line number, as later jobs need them.
+
+    ``folders`` maps sources to folders of text files. The numbered lines go to
+    ``out_dir/<source>``; ``out_dir`` must not exist. Returns all of them as
+    ``(source, file_name, line_no, line)``. ``name_col`` is as for
+    :func:`quarry.sources.text_lines.number_text_lines`.
+    """
+    if path_exists(spark, out_dir):
+        raise FileExistsError(out_dir)
+    tables = [
+        write_table(number_text_lines(spark, folder, name_col), f"{out_dir}/{source}").select(F.lit(source).alias("source"), "*")
+        for source, folder in folders.items()
+    ]
+    return reduce(DataFrame.unionByName, tables)

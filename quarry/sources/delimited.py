@@ -42,9 +42,13 @@ LAYOUTS = {
 }
 
 
+#: A decimal number. A cast alone would also take type suffixes, as in ``3d``.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _field(parts: Column, i: int, kind: str) -> Column:
-    value = strip_ws(F.get(parts, i)).try_cast(kind)
-    return F.when(~F.isnan(value), value) if kind == "double" else value
+    text = strip_ws(F.get(parts, i))
+    return F.when(text.rlike(DECIMAL), text.try_cast(kind))
 
 
 def typed_fields(lines: DataFrame, layout: Layout) -> DataFrame:

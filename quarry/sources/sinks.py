@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import list_dir, path_exists, write_marker
+
 # Row styles: 'space' writes ``a b``, 'tuple' writes ``(a,b)``, 'row' writes ``[a,b]``.
 STYLES = ("space", "tuple", "row")
 
@@ -68,6 +70,26 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_lines_once(lines: DataFrame, path: str, state_dir: str, name: str) -> DataFrame:
+    """Write one of several outputs of a job that may be stopped and called again; returns the stored lines.
+
+    The job's ``state_dir`` notes that the output was begun. Called again with the
+    same folder, an output that is complete is left as it is, and one that a stop
+    cut off is written. A target that this job did not begin is refused.
+    """
+    spark = lines.sparkSession
+    begun = f"{state_dir}/outputs/{name}"
+    if not path_exists(spark, begun):
+        if path_exists(spark, path):
+            raise FileExistsError(path)
+        write_marker(spark, begun)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        if any(not entry.startswith(("_", ".")) for entry in list_dir(spark, path)):
+            raise FileExistsError(f"{path} was cut off while its files were put in place; give another output folder")
+        lines.write.mode("append").text(path)
+    return read_lines(spark, path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text back as ``(value)`` rows."""
     return spark.read.text(path)
@@ -80,10 +102,14 @@ def write_key_value_text(df: DataFrame, keys: Sequence[str], values: Sequence[st
     return read_lines(df.sparkSession, path)
 
 
+def row_lines(df: DataFrame, cols: Sequence[str], style: str, array_cols: Sequence[str] = ()) -> DataFrame:
+    """Rows as one text ``value`` each, in a row style."""
+    return df.select(styled_line(cols, style, array_cols).alias("value"))
+
+
 def write_row_text(
     df: DataFrame, cols: Sequence[str], style: str, path: str, array_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Write rows in a row style to a new folder and return the lines that were written."""
-    lines = df.select(styled_line(cols, style, array_cols).alias("value"))
-    write_lines(lines, path)
+    write_lines(row_lines(df, cols, style, array_cols), path)
     return read_lines(df.sparkSession, path)

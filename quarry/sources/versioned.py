@@ -1,26 +1,25 @@
 """Tables partitioned by a key whose partitions are replaced by newer loads, with nothing deleted.
 
-Each load of a key's rows is appended under ``<table>/<key>=<value>/_load=<id>``
-and recorded by a marker file once its write has committed. Readers take, for
-each key, the newest recorded load, so reloading a key replaces its rows,
-a load that stopped half-way is never read, and old files are only
-superseded, never removed.
+Every load writes its rows to a folder of its own, ``<table>/_load=<id>``, with one
+partition for each key. A manifest table then takes up which keys the load holds, in
+one file, which is there as a whole or not at all. Readers go by the manifest: of each
+key they take the newest load listed there. So reloading a key replaces its rows, a
+load that stopped half-way is never read, a key without any rows still counts as
+loaded, and only folders of loads that are in use are listed.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import list_dir, write_marker
+from quarry.session import path_exists
 
 LOAD_COL = "_load"
-_MARKERS = "_loads"
 
 
 def new_load_id() -> str:
@@ -28,41 +27,43 @@ def new_load_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def append_load(df: DataFrame, table_path: str, key_col: str, load_id: str | None = None) -> str:
-    """Append ``df`` as a new load of every key it contains; returns the load id."""
+def append_load(
+    df: DataFrame, table_path: str, key_col: str, load_id: str | None = None, keys: DataFrame | None = None
+) -> str:
+    """Write ``df`` as a new load of every key it contains; returns the load id.
+
+    ``keys`` names in ``key_col`` the keys that count as loaded if some of them have no rows.
+    """
     load_id = load_id or new_load_id()
-    (
-        df.withColumn(LOAD_COL, F.lit(load_id))
-        .write.mode("append")
-        .partitionBy(key_col, LOAD_COL)
-        .parquet(table_path)
-    )
-    write_marker(df.sparkSession, f"{table_path}/{_MARKERS}/{load_id}")
+    folder = f"{table_path}/{LOAD_COL}={load_id}"
+    df.write.partitionBy(key_col).parquet(folder)
+    if keys is None:
+        keys = df.sparkSession.read.schema(df.schema).parquet(folder)
+    entries = keys.select(F.col(key_col).cast("string").alias("key"), F.lit(load_id).alias("load")).distinct()
+    # one file, so that readers see all of its keys or none
+    entries.coalesce(1).write.mode("append").parquet(_manifest(table_path))
     return load_id
 
 
-def latest_loads(spark: SparkSession, table_path: str, key_col: str) -> dict[str, str]:
-    """For every key with a finished load, the folder of its newest one."""
-    finished = set(list_dir(spark, f"{table_path}/{_MARKERS}"))
-    latest: dict[str, str] = {}
-    prefix = f"{key_col}="
-    for key_dir in list_dir(spark, table_path):
-        if not key_dir.startswith(prefix):
-            continue
-        loads = sorted(
-            n
-            for n in list_dir(spark, f"{table_path}/{key_dir}")
-            if n.startswith(f"{LOAD_COL}=") and unquote(n.split("=", 1)[1]) in finished
-        )
-        if loads:
-            latest[unquote(key_dir[len(prefix):])] = f"{table_path}/{key_dir}/{loads[-1]}"
-    return latest
+def _manifest(table_path: str) -> str:
+    return f"{table_path}/_manifest"
+
+
+def latest_loads(spark: SparkSession, table_path: str) -> DataFrame:
+    """``(key, load)``: every loaded key and the id of its newest load."""
+    schema = "key string, load string"
+    if not path_exists(spark, _manifest(table_path)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_manifest(table_path)).groupBy("key").agg(F.max("load").alias("load"))
 
 
 def read_latest(spark: SparkSession, table_path: str, key_col: str, schema: T.StructType) -> DataFrame:
-    """The newest finished load of every key; ``schema`` lists the data columns and ``key_col``."""
-    paths = sorted(latest_loads(spark, table_path, key_col).values())
-    full = T.StructType(list(schema.fields) + [T.StructField(LOAD_COL, T.StringType())])
-    if not paths:
+    """The newest load of every key; ``schema`` lists the data columns and ``key_col``."""
+    latest = latest_loads(spark, table_path)
+    folders = [f"{table_path}/{LOAD_COL}={row.load}" for row in latest.select("load").distinct().collect()]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(full).option("basePath", table_path).parquet(*paths).drop(LOAD_COL)
+    full = T.StructType([*schema.fields, T.StructField(LOAD_COL, T.StringType())])
+    rows = spark.read.schema(full).option("basePath", table_path).parquet(*sorted(folders))
+    newest = (rows[LOAD_COL] == latest["load"]) & rows[key_col].cast("string").eqNullSafe(latest["key"])
+    return rows.join(latest, newest, "left_semi").select(*schema.names)

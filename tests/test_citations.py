@@ -91,6 +91,33 @@ def test_resume_after_stop(spark, tmp_path):
     assert rows_of(resumed) == rows_of(fresh)
 
 
+def test_job_stopped_between_outputs_finishes(spark, tmp_path, monkeypatch):
+    lines = lines_df(spark, ["#*A", "#index1", "#%2", "#*B", "#index2", "#%1", "#%3", "#*C", "#index3"])
+    out, state = str(tmp_path / "out"), str(tmp_path / "state")
+    write, begun = plan.write_lines_once, []
+
+    def stop_at_second(rows, path, state_dir, name):
+        begun.append(name)
+        if len(begun) == 2:
+            # as a stop leaves it: begun, with unfinished work only
+            (tmp_path / "state" / "outputs" / name).touch()
+            (tmp_path / "out" / name / "_temporary").mkdir(parents=True)
+            raise KeyboardInterrupt
+        return write(rows, path, state_dir, name)
+
+    monkeypatch.setattr(plan, "write_lines_once", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        plan.citation_rank_job_of(lines, out, state)
+    monkeypatch.setattr(plan, "write_lines_once", write)
+    written = {p.name for p in (tmp_path / "out" / begun[0]).iterdir()}
+    done = plan.citation_rank_job_of(lines, out, state)
+    assert {p.name for p in (tmp_path / "out" / begun[0]).iterdir()} == written
+    assert sorted(r.value for r in spark.read.text(done.edges_path).collect()) == ["(1,2)", "(2,1)", "(2,3)"]
+    assert spark.read.text(done.top_path).count() == 3 and spark.read.text(done.distribution_path).count() > 0
+    with pytest.raises(FileExistsError):
+        plan.citation_rank_job_of(lines, out, str(tmp_path / "other state"))
+
+
 def test_vertex_ids_are_stable_and_distinct(spark, sf_dir):
     d = plan.vertex_dictionary(spark, sf_dir)
     n = d.count()

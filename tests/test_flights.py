@@ -104,6 +104,27 @@ def test_ingest_is_idempotent_and_incremental(spark, tmp_path):
     assert reasons == [(2, "short_line"), (3, "missing_value")]
 
 
+def test_file_without_valid_lines_is_loaded_once(spark, tmp_path):
+    lines = lines_df(spark, ["Year,Month", flight_line("XA", "AAA", "NA")])
+    table, rejects = str(tmp_path / "t"), str(tmp_path / "r")
+    assert plan.ingest_flight_files(lines, table, rejects).new_files == ["f.csv"]
+    assert plan.ingest_flight_files(lines, table, rejects).new_files == []
+    assert plan.read_flights_table(spark, table).count() == 0
+    assert plan.read_rejects_table(spark, rejects).count() == 2
+
+
+def test_ingest_from_raw_files(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # A made-up monthly file with a short line, an empty line and old line endings.
+    (folder / "ontime.csv").write_text("1,2,3\r\n\r\n" + flight_line("XA", "AAA", "BBB") + "\r" + flight_line("XA", "AAA", "CCC"))
+    from quarry.sources.text_lines import number_text_lines
+
+    plan.ingest_flight_files(number_text_lines(spark, str(folder)), str(tmp_path / "t"), str(tmp_path / "r"))
+    assert [row[:2] for row in rows_of(plan.read_flights_table(spark, str(tmp_path / "t")))] == [("ontime.csv", 3), ("ontime.csv", 4)]
+    assert sorted(r.line_no for r in plan.read_rejects_table(spark, str(tmp_path / "r")).collect()) == [1, 2]
+
+
 def test_job_reads_every_file_of_a_folder(spark, tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()

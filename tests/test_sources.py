@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from conftest import rows_of
 from quarry.sources.sinks import write_row_text
 from quarry.sources import delimited
 from quarry.sources.sinks import write_row_text
-from quarry.sources.text_lines import scan_text_lines
+from quarry.sources.papers import scan_records
+from quarry.sources.text_lines import number_text_lines, scan_text_lines
 
 
 def test_edges_round_trip_through_text(spark, tmp_path):
@@ -28,6 +31,42 @@ def test_file_names_are_decoded(spark, tmp_path):
     assert got == {"King Lear+1.txt"}
 
 
+@pytest.fixture
+def small_splits(spark):
+    """Files are read in pieces of a few hundred bytes."""
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "10")
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_lines_are_numbered_over_all_pieces_of_a_file(spark, tmp_path, small_splits):
+    draw = random.Random(4)
+    files = {f"file {n}.txt": ["é" * draw.choice([0, 1, 5, 90, 700]) + str(k) * (k % 3) for k in range(draw.randint(0, 120))] for n in range(7)}
+    for n, (name, lines) in enumerate(files.items()):
+        ending = ("\n", "\r\n", "\r")[n % 3]
+        (tmp_path / name).write_bytes("".join(line + ending for line in lines).encode())
+    numbered = number_text_lines(spark, str(tmp_path))
+    assert numbered.rdd.getNumPartitions() > 20
+    assert rows_of(numbered) == sorted(((name, k, line) for name, lines in files.items() for k, line in enumerate(lines, 1)), key=repr)
+
+
+def test_records_of_a_raw_file_equal_those_of_its_table(spark, tmp_path, small_splits):
+    # Made-up citation records, longer than the pieces that the file is read in.
+    lines = ["preface", *(line for n in range(60) for line in (f"#*Title {n}", f"#index{n}", f"#%{n // 2}", "#!" + "words " * (n % 9 * 9), ""))]
+    (tmp_path / "papers.txt").write_text("\n".join(lines) + "\n")
+    table = spark.createDataFrame([("papers.txt", n, line) for n, line in enumerate(lines, 1)], "file_name string, line_no long, line string")
+    raw = number_text_lines(spark, str(tmp_path))
+    assert rows_of(scan_records(raw)) == rows_of(scan_records(table)) and scan_records(raw).count() == 60
+
+
+def test_numbers_are_written_in_digits(spark):
+    lines = spark.createDataFrame([("1 2 3d",), ("1 2 4f",), ("1 2 1.5E3",), ("1 2 .5",), ("1 2 0x1",), ("1 2 NaN",)], "line string")
+    assert rows_of(delimited.parse_play_lines(lines)) == [(1, 2, 0.5), (1, 2, 1500.0)]
+
+
 def test_malformed_lines(spark):
     lines = spark.createDataFrame([("1 2",), ("x 2",), ("3",), (" 4   5 ",)], "line string")
     assert rows_of(delimited.parse_edge_lines(lines)) == [(1, 2), (4, 5)]

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from conftest import assert_same, duck, rows_of
-from quarry.operators import neighbourhood, pagerank
+from quarry.operators import nearest, pagerank
 from quarry.operators.components import components
 from quarry.operators.visits import visits
 from quarry.plans import access, books, citations, flights, links, streams
@@ -82,11 +82,11 @@ def test_text_tables(spark, tmp_path):
 
 def test_popular_items_are_compared_in_blocks(spark):
     profiles = spark.range(60).selectExpr("id as user_id", "explode(array(1L, 2L + id % 3)) as item_id")
-    whole = rows_of(neighbourhood._pair_overlaps(profiles, profiles))
-    assert rows_of(neighbourhood._pair_overlaps(profiles, profiles, block_users=7)) == whole
+    whole = rows_of(nearest.pair_overlaps(profiles, profiles))
+    assert rows_of(nearest.pair_overlaps(profiles, profiles, block_users=7)) == whole
     assert len(whole) == 60 * 59
     audiences = profiles.groupBy("item_id").agg({"user_id": "count"}).selectExpr("item_id", "cast(ceil(`count(user_id)` / 7) as int) as blocks")
-    groups = neighbourhood.audience_blocks(profiles, audiences, "own", "others").groupBy("item_id", "own", "others").count()
+    groups = nearest.audience_blocks(profiles, audiences, "own", "others").groupBy("item_id", "own", "others").count()
     assert groups.agg({"count": "max"}).first()[0] < 20
 
 

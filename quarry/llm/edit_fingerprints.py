@@ -82,7 +82,7 @@ def walk(texts: list[str]) -> np.ndarray:
 
 def _walk_together(texts: list[str], sizes: np.ndarray) -> np.ndarray:
     """Fingerprints of texts sorted from long to short, one step of all at a time."""
-    classes = np.zeros(sizes.sum() + len(texts), np.intp)
+    classes = np.zeros(sizes.sum() + len(texts), np.uint8)
     places = np.concatenate([[0], (sizes + 1).cumsum()[:-1]])
     for text, place, size in zip(texts, places, sizes):
         classes[place : place + size] = character_classes(text)
@@ -183,9 +183,13 @@ def compare_versions(docs: DataFrame, versions: DataFrame) -> DataFrame:
     own = stored(fingerprints(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint")), "fingerprints")
     edited = fingerprints(versions).withColumnRenamed("fingerprint", "edited_fingerprint")
     other = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    # ids may be null, and such documents are compared too
+    same = own.withColumnRenamed("doc_id", "own_id")
     return (
-        edited.join(own, "doc_id")
-        .join(other, "next_id")
+        edited.join(same, edited["doc_id"].eqNullSafe(same["own_id"]))
+        .drop("own_id")
+        .join(other.withColumnRenamed("next_id", "other_id"), F.col("next_id").eqNullSafe(F.col("other_id")))
+        .drop("other_id")
         .withColumn("near_edited", near("fingerprint", "edited_fingerprint"))
         .withColumn("near_next", near("fingerprint", "next_fingerprint"))
         .drop("next_fingerprint")

@@ -222,8 +222,8 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` (add-one log10 probability) and ``score``
-    (that of the model). A null text counts as empty. Rows that repeat both id and
-    text give one row.
+    (that of the model). A null text counts as empty. Rows that
+    repeat are scored one by one.
     """
     text = F.coalesce("text", F.lit(""))
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -253,9 +253,8 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
                 alone = (counts[0] + 1) / (tokens + different + 1)
                 known = np.bincount(row, counts[0] > 0, rows).astype(np.int64)
                 base, score = (np.bincount(row, logs, rows) for logs in (np.log10(alone), log_shares(counts, ends, alone)))
-                once = {key: n for n, key in enumerate(zip(group.column("doc_id").to_pylist(), group.column("text").to_pylist()))}
-                found = pa.table([group.column("doc_id"), *map(pa.array, (sizes, known, base, score))], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-                yield from found.take(pa.array(list(once.values()))).combine_chunks().to_batches()
+                found = [group.column("doc_id").combine_chunks(), *map(pa.array, (sizes, known, base, score))]
+                yield from pa.table(found, ["doc_id", "n_tokens", "n_known", "base_score", "score"]).to_batches()
 
     scores = together.mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scores.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -35,7 +35,7 @@ PART_BYTES = 1 << 22
 CROWDED = 4096
 #: Most segments of a key in one block, and the least that a task indexes at a time.
 BLOCK_ROWS = 4096
-INDEX_ROWS = 4096
+INDEX_ROWS = 1024
 
 _LETTERS = np.random.default_rng(8).integers(0, 1 << 63, (2, 256), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -76,24 +76,26 @@ def long_matches(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
 
     Together they cover every byte of a 200-byte string that starts at two places.
     """
+    # Places and ranks take 32 bits each; a group of segments is far smaller than 2 GB.
     ends = np.cumsum([len(segment) + 1 for segment in segments])
     text = np.frombuffer(b"\xff".join(segments) + b"\xff" + bytes(8), np.uint8)
     total = int(ends[-1])
-    owner = np.repeat(np.arange(len(segments)), np.diff([0, *ends]))
-    left = ends[owner] - np.arange(total)  # bytes to the end of the segment, its end sign included
+    owner = np.repeat(np.arange(len(segments), dtype=np.int32), np.diff([0, *ends]))
+    left = ends.astype(np.int32)[owner] - np.arange(total, dtype=np.int32)  # bytes to the end of the segment, its end sign included
     # Rank by eight bytes; what lies behind an end sign does not count, and equal tails go by segment.
     words = np.zeros(total, np.uint64)
     for n in range(8):
         words |= np.where(n < left, text[n : total + n], 0).astype(np.uint64) << np.uint64(8 * (7 - n))
     rank = _ranks(words)
     near_end = left <= 8
-    levels, size = [_ranks(rank * (len(segments) + 1) + np.where(near_end, owner + 1, 0))], 8
+    levels, size = [_ranks(rank.astype(np.int64) * (len(segments) + 1) + np.where(near_end, owner + 1, 0))], 8
     while size < int(np.diff([0, *ends]).max()):
         follow = np.where(left > size, levels[-1][np.minimum(np.arange(total) + size, total - 1)] + 1, 0)
-        levels.append(_ranks(levels[-1] * (total + 1) + follow))
+        levels.append(_ranks(levels[-1].astype(np.int64) * (total + 1) + follow))
         size *= 2
-    order = np.empty(total, np.int64)
-    order[levels[-1]] = np.arange(total)
+    del words
+    order = np.empty(total, np.int32)
+    order[levels[-1]] = np.arange(total, dtype=np.int32)
     # The transform; the signs before segment starts are all different.
     before = text[order - 1].astype(np.int64)
     first = np.flatnonzero(left[order] == np.diff([0, *ends])[owner[order]])
@@ -123,7 +125,7 @@ def _ranks(values: np.ndarray) -> np.ndarray:
     """Numbers from 0 in the order of the values, equal for equal values."""
     order = np.argsort(values)
     ordered = values[order]
-    ranks = np.empty(len(values), np.int64)
+    ranks = np.empty(len(values), np.int32)
     ranks[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
     return ranks
 

@@ -32,7 +32,7 @@ class WordIds(dict):
         self.written = [n.to_bytes(4, "little") for n in range(tokenizer.get_vocab_size())]
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii():
+        if word.isascii() and word.isprintable():
             parts = WORD.findall(word.lower())
         else:
             try:

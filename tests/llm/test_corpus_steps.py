@@ -24,6 +24,14 @@ def test_word_tokens_equal_the_tokenizer():
         assert np.frombuffer(encode(text), "<u4").tolist() == ids
 
 
+def test_every_character_has_the_ids_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    plain, encode = Tokenizer.from_file(path), word_tokenizer(path).encode
+    texts = [f"Ab{chr(point)}c {chr(point)}" for point in range(0x3000)]
+    wanted = [encoding.ids for encoding in plain.encode_batch(texts, add_special_tokens=False)]
+    assert [text for text, ids in zip(texts, wanted) if np.frombuffer(encode(text), "<u4").tolist() != ids] == []
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_lengths_are_all_placed_and_fill_sequences(seed):
     draw = random.Random(seed)

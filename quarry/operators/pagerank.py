@@ -17,7 +17,8 @@ nothing in the next; ranks are not normalised.
 
 The weights are loop-invariant: they are computed once, hash-partitioned by
 source and checkpointed with that partitioning, so each round shuffles only the rank table and the
-map-side combined contributions. Every finished round is written to the state
+map-side combined contributions. The links of a hub page are split into parts that
+spread over the partitions, and its rank is sent to each of them. Every finished round is written to the state
 folder; a later call with the same folder resumes after the last one.
 """
 
@@ -34,6 +35,8 @@ from quarry.session import list_dir, materialize, path_exists, write_marker
 
 DAMPING = 0.85
 ROUNDS = 10
+#: A source with more links than this is split into parts, which lie in different partitions.
+LINKS_PER_PART = 1 << 20
 
 
 def edge_weights(edges: DataFrame, degree_rows: DataFrame | None = None) -> DataFrame:
@@ -64,10 +67,18 @@ def first_round(weights: DataFrame, n: int, damping: float = DAMPING) -> DataFra
     )
 
 
-def next_round(weights: DataFrame, ranks: DataFrame, n: int, damping: float = DAMPING) -> DataFrame:
-    """One update: send each ranked source's score along its weighted edges and sum per target."""
+def next_round(weights: DataFrame, ranks: DataFrame, n: int, damping: float = DAMPING, hubs: DataFrame | None = None) -> DataFrame:
+    """One update: send each ranked source's score along its weighted edges and sum per target.
+
+    ``weights`` is as from :func:`by_source`, and ``hubs`` as from :func:`hub_parts` if any source is split.
+    """
     base = (1.0 - damping) / n
-    sent = weights.join(ranks.select(F.col("id").alias("src"), "score"), "src")
+    scores, keys = ranks.select(F.col("id").alias("src"), "score"), ["src"]
+    if hubs is not None:
+        parts = F.sequence(F.lit(0), F.coalesce(F.col("parts"), F.lit(1)) - 1)
+        scores = scores.join(F.broadcast(hubs), "src", "left").select("src", "score", F.explode(parts).alias("part"))
+        keys = ["src", "part"]
+    sent = weights.join(scores, keys)
     return sent.groupBy(F.col("dst").alias("id")).agg(
         (F.lit(damping) * F.sum(F.col("weight") * F.col("score")) + F.lit(base)).alias("score")
     )
@@ -100,16 +111,32 @@ def _stored_vertex_count(spark: SparkSession, state_dir: str, mark: str) -> int
     return next((int(name.split("=", 1)[1]) for name in names if name.startswith("n_vertices=")), None)
 
 
-def by_source(weights: DataFrame, partitions: int) -> DataFrame:
+def hub_parts(weights: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
+    """``(src, parts)`` of the sources that are split.
+
+    There is at most one for every ``links_per_part`` links, so the table can be sent to every task.
+    """
+    parts = F.ceil(F.count(F.lit(1)) / links_per_part).cast("int")
+    return materialize(weights.groupBy("src").agg(parts.alias("parts")).where("parts > 1"))
+
+
+def by_source(weights: DataFrame, partitions: int, hubs: DataFrame | None = None) -> DataFrame:
     """The weights checkpointed by source, so that joins on ``src`` need not shuffle them again.
 
+    If there are hubs, the weights get a column ``part`` and lie by source and part.
+
     Adaptive execution forgets how a stored table is partitioned; it is off for this one write.
     """
     conf, setting = weights.sparkSession.conf, "spark.sql.adaptive.enabled"
     before = conf.get(setting)
+    keys = ["src"]
+    if hubs is not None:
+        part = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int"), F.lit(0))
+        weights = weights.join(F.broadcast(hubs), "src", "left").select("src", "dst", "weight", part.alias("part"))
+        keys = ["src", "part"]
     conf.set(setting, "false")
     try:
-        return materialize(weights.repartition(partitions, "src"))
+        return materialize(weights.repartition(partitions, *keys))
     finally:
         conf.set(setting, before)
 
@@ -170,13 +197,16 @@ def _finished_run(
     start = max([k for k in done if k <= rounds], default=0)
     schema = _rank_schema(edges)
     if start < rounds:
-        parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        weights = by_source(materialize(edge_weights(edges, degree_rows)), parts)
+        weights = materialize(edge_weights(edges, degree_rows))
+        parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), weights.count() // LINKS_PER_PART + 1)
+        hubs = hub_parts(weights)
+        hubs = None if hubs.isEmpty() else hubs
+        weights = by_source(weights, parts, hubs)
         for k in range(start + 1, rounds + 1):
             if k == 1:
                 ranks = first_round(weights, n, damping)
             else:
-                ranks = next_round(weights, spark.read.schema(schema).parquet(done[k - 1]), n, damping)
+                ranks = next_round(weights, spark.read.schema(schema).parquet(done[k - 1]), n, damping, hubs)
             # Each attempt writes a new folder, so a half-written earlier attempt is left untouched.
             done[k] = f"{state_dir}/round={k}-{uuid.uuid4().hex[:8]}"
             ranks.write.parquet(done[k])

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import vertex_id
+from quarry.functions import hashing
 from quarry.operators import graph
 from quarry.operators import pagerank as pr
 from quarry.operators.grouping import top_k
@@ -56,8 +56,8 @@ def extract_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertex_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable 64-bit vertex id for every paper id occurring in an edge."""
-    ids = graph.vertices(_edges(spark, data_dir), "paper_id")
-    return ids.select(vertex_id(F.col("paper_id")).alias("vertex_id"), "paper_id")
+    edges = _edges(spark, data_dir)
+    return hashing.vertex_dictionary(edges.select(F.explode(F.array("src", "dst")).alias("paper_id")))
 
 
 def citation_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, rows_of
+from quarry.functions import hashing
 from quarry.functions.hashing import vertex_id
 from quarry.operators import graph
 from quarry.operators import pagerank as pr
@@ -127,6 +128,28 @@ def test_vertex_ids_are_stable_and_distinct(spark, sf_dir):
     assert odd[1].v == 7 and odd[0].v < 0 and odd[2].v < 0 and odd[0].v != odd[2].v
 
 
+def test_ids_that_would_share_a_number_are_noticed(spark, monkeypatch):
+    short = ["", "0", "00", "a", "\x00", "\x00a", "é", "abcdefg", "abcdefgh", "5\n", "9" * 18, "9" * 19, "-1"]
+    ids = spark.createDataFrame([(i,) for i in short * 2], "paper_id string")
+    assert sorted(r.paper_id for r in hashing.vertex_dictionary(ids).collect()) == sorted(short)
+    monkeypatch.setattr(hashing, "vertex_id", lambda column: F.length(column))
+    with pytest.raises(Exception, match="share a vertex id"):
+        hashing.vertex_dictionary(ids).collect()
+
+
+def test_links_of_a_hub_are_split(spark):
+    edges = spark.range(4000).selectExpr("if(id % 3 = 0, 1, id % 997) as src", "id % 997 as dst")
+    weights = pr.edge_weights(edges)
+    ranks = pr.first_round(weights, 997)
+    hubs = pr.hub_parts(weights, 100)
+    assert [r.src for r in hubs.collect()] == [1]
+    split = pr.by_source(weights, 16, hubs)
+    sizes = [r["count"] for r in split.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.5 * weights.where("src = 1").count()
+    plain = {r.id: r.score for r in pr.next_round(pr.by_source(weights, 4), ranks, 997).collect()}
+    assert {r.id: r.score for r in pr.next_round(split, ranks, 997, hubs=hubs).collect()} == pytest.approx(plain)
+
+
 @pytest.mark.parametrize(
     "query,sql",
     [

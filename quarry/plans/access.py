@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.grouping import number_rows, top_k_per_group
-from quarry.operators.visits import visits
+from quarry.operators.visits import page_steps, visits
 from quarry.session import materialize, path_exists, work_dir
 from quarry.sources import access_log as src
 from quarry.sources.sinks import write_lines, write_table
@@ -100,6 +100,11 @@ def access_visits_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(visits(scan_access_log(spark, data_dir)), out_dir or work_dir(spark, "visits"))
 
 
+def page_steps_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw access-log files to the steps from each page to the next one requested, written to a new folder."""
+    return write_table(page_steps(src.scan_pages(_lines(spark, data_dir))), out_dir or work_dir(spark, "page-steps"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _PARSED_SQL = r"""
@@ -144,3 +149,15 @@ ACCESS_LATEST_TEXT_SQL = f"""
 SELECT row_number() OVER (ORDER BY ip, pos)::BIGINT AS seq, ip || chr(9) || '[' || ts_text || ']' AS value
 FROM ({LATEST_ACCESSES_SQL})
 """
+
+PAGE_STEPS_SQL = rf"""
+WITH pages AS (
+  SELECT ip, ts, file_name, line_no, split_part(address, '?', 1) AS page
+  FROM (SELECT *, regexp_extract(line, '(?s)^[^\[]*\[[^\]]*\] "[^ "]+ ([^ "]+) [^ "]+"', 1) AS address FROM ({_PARSED_SQL}))
+  WHERE ts IS NOT NULL AND address <> ''),
+steps AS (
+  SELECT page, lead(page) OVER w AS next_page, lead(ts) OVER w - ts AS pause
+  FROM pages WINDOW w AS (PARTITION BY ip ORDER BY ts, file_name, line_no))
+SELECT page, next_page, count(*)::BIGINT AS steps, count(*) / sum(count(*)) OVER (PARTITION BY page) AS share
+FROM steps WHERE pause <= INTERVAL 30 MINUTE GROUP BY page, next_page
+"""

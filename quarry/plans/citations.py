@@ -128,6 +128,29 @@ def author_h_index_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(author_impact_of(_lines(spark, data_dir)), out_dir or work_dir(spark, "author-impact"))
 
 
+def venue_impact_of(lines: DataFrame) -> DataFrame:
+    """``(venue, year, papers, citations, impact)``: how often a venue's papers of the two years before are cited in a year.
+
+    A year counts if any paper is from it, and a citing paper counts once for each paper that it cites.
+    """
+    papers = materialize(src.paper_venues(lines).where("year is not null"))
+    years = papers.select("year").distinct()
+    of_year = papers.where("venue is not null").groupBy("venue", "year").agg(F.count(F.lit(1)).alias("papers"))
+    later = F.explode(F.array(F.col("year") + 1, F.col("year") + 2)).alias("year")
+    recent = of_year.select("venue", "papers", later).groupBy("venue", "year").agg(F.sum("papers").alias("papers"))
+    citing = papers.select(F.col("paper_id").alias("src"), "year")
+    cited = papers.where("venue is not null").select(F.col("paper_id").alias("dst"), "venue", F.col("year").alias("published"))
+    found = src.citation_edges(lines).distinct().join(citing, "src").join(cited, "dst").where("year - published in (1, 2)")
+    citations = found.groupBy("venue", "year").agg(F.count(F.lit(1)).alias("citations"))
+    rows = recent.join(years, "year", "left_semi").join(citations, ["venue", "year"], "left").fillna(0, ["citations"])
+    return rows.select("venue", "year", "papers", "citations", (F.col("citations") / F.col("papers")).alias("impact"))
+
+
+def venue_impact_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Citation records to every venue's two-year impact factor, year by year, written to a new folder."""
+    return write_table(venue_impact_of(_lines(spark, data_dir)), out_dir or work_dir(spark, "venue-impact"))
+
+
 def _filled(in_deg: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
     return pr.fill_missing_ranks(ranks, in_deg, n).withColumnRenamed("id", "paper_id")
 
@@ -297,6 +320,27 @@ SELECT author, count(*)::BIGINT AS papers, sum(cited)::BIGINT AS citations,
 FROM ranked GROUP BY author
 """
 
+VENUE_IMPACT_SQL = f"""
+WITH rl AS ({_RECORD_LINES_SQL}),
+records AS (
+  SELECT file_name, start_line, arg_min(substr(line, 7), line_no) FILTER (WHERE starts_with(line, '#index')) AS paper_id,
+         trim(arg_min(substr(line, 3), line_no) FILTER (WHERE starts_with(line, '#t'))) AS year,
+         trim(arg_min(substr(line, 3), line_no) FILTER (WHERE starts_with(line, '#c'))) AS venue
+  FROM rl GROUP BY file_name, start_line),
+papers AS (
+  SELECT paper_id, CASE WHEN regexp_full_match(year, '[0-9]{{4}}') THEN year::INTEGER END AS year, nullif(venue, '') AS venue
+  FROM (SELECT *, row_number() OVER (PARTITION BY paper_id ORDER BY file_name, start_line) AS place FROM records WHERE paper_id IS NOT NULL)
+  WHERE place = 1),
+recent AS (
+  SELECT venue, y.year, count(*) AS papers FROM (SELECT DISTINCT year FROM papers) y
+  JOIN papers p ON y.year - p.year IN (1, 2) WHERE venue IS NOT NULL GROUP BY ALL),
+cited AS (
+  SELECT d.venue, s.year, count(*) AS citations FROM (SELECT DISTINCT src, dst FROM ({EXTRACT_CITATIONS_SQL})) e
+  JOIN papers s ON s.paper_id = e.src JOIN papers d ON d.paper_id = e.dst WHERE s.year - d.year IN (1, 2) GROUP BY ALL)
+SELECT venue, year, papers, coalesce(citations, 0)::BIGINT AS citations, coalesce(citations, 0) / papers AS impact
+FROM recent LEFT JOIN cited USING (venue, year)
+"""
+
 FILL_MISSING_RANKS_SQL = (
     "SELECT id AS paper_id, in_degree, score FROM (" + unrolled_pagerank_sql(EXTRACT_CITATIONS_SQL) + ")"
 )

@@ -59,6 +59,16 @@ def scan_outcomes(lines: DataFrame) -> DataFrame:
     return rows.where("ts is not null and status != ''").select("ts", "status", F.coalesce("bytes", F.lit(0)).alias("bytes"))
 
 
+# After the bracketed time, a quoted request of three parts: method, address and protocol.
+REQUEST_PATTERN = r'(?s)^[^\[]*\[[^\]]*\] "[^ "]+ ([^ "]+) [^ "]+"'
+
+
+def scan_pages(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, ip, ts, page)`` of each line that states its request; ``page`` is without its query."""
+    rows = parse_access_lines(lines).withColumn("address", F.regexp_extract("line", REQUEST_PATTERN, 1))
+    return rows.where("ok and address != ''").select("file_name", "line_no", "ip", "ts", F.substring_index("address", "?", 1).alias("page"))
+
+
 def access_log_rejects(lines: DataFrame) -> DataFrame:
     """The lines :func:`scan_access_log` cannot read, unchanged, with their position."""
     return parse_access_lines(lines).where(~F.col("ok")).select("file_name", "line_no", "line")

@@ -28,6 +28,8 @@ INDEX_TAG = "#index"
 REF_TAG = "#%"
 ABSTRACT_TAG = "#!"
 AUTHORS_TAG = "#@"
+YEAR_TAG = "#t"
+VENUE_TAG = "#c"
 
 LINES_PER_BUCKET = 1 << 16
 
@@ -179,3 +181,23 @@ def paper_authors(lines: DataFrame) -> DataFrame:
         .select("author", "paper_id")
         .distinct()
     )
+
+
+def paper_venues(lines: DataFrame) -> DataFrame:
+    """``(paper_id, year, venue)`` of every paper, null where unknown; of records with one id the first counts.
+
+    Year and venue stand on a record's first line of their kind. A year has four digits.
+    """
+    kept = _record_starts(lines.where(F.col("line").rlike("^#([*tc]|index)"))).where("start_line is not null")
+
+    def first(tag: str) -> Column:
+        rest = F.trim(F.substring("line", len(tag) + 1, 1 << 30))
+        return F.min(F.when(F.col("line").startswith(tag), F.struct("line_no", rest.alias("rest"))))["rest"]
+
+    year, venue = F.col("year"), F.col("venue")
+    details = kept.groupBy("file_name", "start_line").agg(first(YEAR_TAG).alias("year"), first(VENUE_TAG).alias("venue"))
+    known = F.struct(
+        "file_name", "start_line", F.when(year.rlike(r"^[0-9]{4}\z"), year.try_cast("int")).alias("year"), F.nullif(venue, F.lit("")).alias("venue")
+    )
+    papers = _record_bounds(_paper_lines(lines)).select("file_name", "start_line", "paper_id")
+    return papers.join(details, ["file_name", "start_line"]).groupBy("paper_id").agg(F.min(known).alias("known")).select("paper_id", "known.year", "known.venue")

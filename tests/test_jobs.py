@@ -9,9 +9,10 @@ import pytest
 from conftest import assert_same, duck, rows_of
 from quarry.operators import nearest, pagerank
 from quarry.operators.components import components
-from quarry.operators.visits import visits
+from quarry.operators.visits import page_steps, visits
 from quarry.plans import access, books, citations, flights, links, streams
 from quarry.plans.text_files import load_text_tables
+from quarry.sources.access_log import scan_pages
 from quarry.streaming.traffic import hourly_traffic
 
 
@@ -80,6 +81,26 @@ def test_text_tables(spark, tmp_path):
         load_text_tables(sources, out)
 
 
+def test_impact_of_a_venue(spark):
+    # Four made-up papers of two years, cited six times from the next; one record is repeated.
+    def record(n, year, venue, *cited):
+        return [f"#*Paper {n}", f"#t {year}", f"#c{venue} ", f"#index{n}", *(f"#%{c}" for c in cited), ""]
+
+    lines = [line for n in range(4) for line in record(n, 2005 + n % 2, "V")]
+    lines += record(10, 2007, "W", 0, 1, 2, 3, 3) + record(11, 2007, "W", 0, 1, 10) + record(11, 2007, "W", 0, 1, 10) + record(12, "x", "V", 0)
+    numbered = spark.createDataFrame([("a", n, line) for n, line in enumerate(lines)], "file_name string, line_no long, line string")
+    assert rows_of(citations.venue_impact_of(numbered)) == [("V", 2006, 2, 0, 0.0), ("V", 2007, 4, 6, 1.5)]
+
+
+def test_steps_cross_days_but_not_long_pauses(spark):
+    rows = [("a", "23:50", 1, "/x"), ("b", "00:10", 2, "/y"), ("b", "00:10", 3, "/x"), ("b", "00:41", 4, "/z")]
+    lines = [
+        (name, n, f'10.0.0.1 - - [0{1 + (name == "b")}/Aug/2019:{time}:00 +0000] "GET {page}?q=1 HTTP/1.1" 200 5') for name, time, n, page in rows
+    ]
+    found = page_steps(scan_pages(spark.createDataFrame([*lines, ("b", 5, "no request")], "file_name string, line_no long, line string")))
+    assert rows_of(found) == [("/x", "/y", 1, 1.0), ("/y", "/x", 1, 1.0)]
+
+
 def test_popular_items_are_compared_in_blocks(spark):
     profiles = spark.range(60).selectExpr("id as user_id", "explode(array(1L, 2L + id % 3)) as item_id")
     whole = rows_of(nearest.pair_overlaps(profiles, profiles))
@@ -108,7 +129,9 @@ def test_weights_are_not_shuffled_again(spark):
     [
         (access.access_visits_job, access.ACCESS_VISITS_SQL),
         (flights.departure_delay_job, flights.DEPARTURE_DELAYS_SQL),
+        (access.page_steps_job, access.PAGE_STEPS_SQL),
         (citations.author_h_index_job, citations.AUTHOR_H_INDEX_SQL),
+        (citations.venue_impact_job, citations.VENUE_IMPACT_SQL),
         (citations.citation_vertex_ranks_by_round, citations.RANKS_BY_ROUND_SQL),
         (links.mutual_link_groups_job, links.MUTUAL_LINK_GROUPS_SQL),
         (books.book_keywords_job, books.BOOK_KEYWORDS_SQL),

@@ -80,6 +80,13 @@ def test_language_model_learns_context(spark):
     assert all(got[n].score > 0.7 * got[n].base_score for n in range(200, 300))
 
 
+def test_rows_that_repeat_are_scored_one_by_one(spark):
+    rows = [(1, "a b"), (1, "a b"), (None, "a b"), (None, None), (2, ""), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.n_tokens) for r in language_model.score_texts(docs, F.lit(True)).collect()]
+    assert sorted(got, key=str) == sorted([(1, 3), (1, 3), (None, 3), (None, 1), (2, 1), (2, 1)], key=str)
+
+
 def test_shares_after_a_context_sum_to_one():
     # Counts of five words alone, after one context seen 45 times, and after a longer one seen 9 times.
     alone, pairs, triples = np.array([40, 30, 20, 10, 5]), np.array([25, 10, 0, 4, 6]), np.array([9, 0, 0, 0, 0])

@@ -115,6 +115,13 @@ def test_edit_fingerprints_follow_edits(spark):
     assert groups == {**{n: n for n in range(30)}, 30: 2, 31: 31, 32: 31}
 
 
+def test_versions_of_documents_without_id_are_compared(spark):
+    docs = spark.createDataFrame([(1, "one text"), (None, "another text"), (2, None)], "doc_id long, text string")
+    versions = spark.createDataFrame([(1, None, "one text"), (None, 2, "another text"), (2, 1, "")], "doc_id long, next_id long, text string")
+    got = {r.doc_id: (r.near_edited, r.next_id) for r in edit_fingerprints.compare_versions(docs, versions).collect()}
+    assert got == {1: (1.0, None), None: (1.0, 2), 2: (1.0, 1)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).count() == 0

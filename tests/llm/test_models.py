@@ -88,16 +88,40 @@ def test_rows_that_repeat_are_scored_one_by_one(spark):
 
 
 def test_shares_after_a_context_sum_to_one():
-    # Counts of five words alone, after one context seen 45 times, and after a longer one seen 9 times.
-    alone, pairs, triples = np.array([40, 30, 20, 10, 5]), np.array([25, 10, 0, 4, 6]), np.array([9, 0, 0, 0, 0])
-    shares = []
-    for word in range(5):
-        counts = np.array([[7, 45, alone[word], 1], [7, 9, pairs[word], 1], [7, 9, triples[word], 1]])
-        shares.append(10 ** language_model.log_shares(counts, np.array([3]), np.full(4, alone[word] / alone.sum()))[2])
-    assert sum(shares) == pytest.approx(1)
-
-
-def test_every_sequence_counts_however_rare(spark):
+    # Counts of five words alone, after a word seen 45 times, and after a pair seen 9 times.
+    words, pairs, triples = np.array([40, 30, 20, 10, 5]), np.array([25, 10, 0, 4, 6]), np.array([9, 0, 0, 0, 0])
+    inner, seen = np.ones(5, bool), 9 + language_model.SMOOTHING
+    logs = language_model.log_shares(words / words.sum(), np.full(5, 45), pairs, np.full(5, 9), triples / seen, inner)
+    assert (10**logs).sum() == pytest.approx(1)
+
+
+def test_packed_numbers_come_back():
+    for numbers in ([], [0], [5, 0, 300], [1 << 40, 7]):
+        assert language_model.unpacked(language_model.packed(np.array(numbers, np.int64))).tolist() == numbers
+
+
+def test_a_word_is_sought_among_the_successors_of_its_context():
+    draw = np.random.default_rng(3)
+    pairs = np.unique(draw.integers(0, 1 << language_model.NODE_BITS, 300))
+    asked_pair, last = draw.integers(0, len(pairs), 4000), draw.integers(0, 40, 4000)
+    pair_counts, counts = draw.integers(0, 50, len(pairs)), draw.integers(0, 3, 4000)
+    counts[pair_counts[asked_pair] == 0] = 0
+    trie = language_model.Trie((pairs, pair_counts), (pairs, pair_counts), (asked_pair, last, counts))
+    totals = Counter()
+    for key, count in zip(zip(asked_pair.tolist(), last.tolist()), counts.tolist()):
+        totals[key] += count
+    words, found_pairs, shares = trie.answers(pairs, asked_pair, last)
+    assert words.tolist() == pair_counts.tolist()
+    assert language_model.restored(found_pairs) == pytest.approx(pair_counts, rel=1e-3)
+    for pair, word, code in zip(asked_pair.tolist(), last.tolist(), shares):
+        want = totals[pair, word] / (pair_counts[pair] + language_model.SMOOTHING)
+        assert (code == 0) == (want == 0) and (not code or 1 / language_model.restored(code) == pytest.approx(want, rel=1e-3))
+
+
+@pytest.mark.parametrize("size", [700, 12_000_000])
+def test_every_sequence_counts_however_rare(spark, monkeypatch, size):
+    monkeypatch.setattr(language_model, "GROUP_BYTES", size)
+    monkeypatch.setattr(language_model, "SHARD_BYTES", size)
     draw = random.Random(9)
     texts = [" ".join(draw.choices(PLAIN[:30], k=draw.randint(0, 200))) for _ in range(60)]
     docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
@@ -112,4 +136,4 @@ def test_every_sequence_counts_however_rare(spark):
             for k in range(1, min(at, 2) + 1):
                 share = (seen[tuple(text[at - k : at + 1])] + 20 * share) / (seen[tuple(text[at - k : at])] + 20)
             want += math.log10(share)
-        assert got[n] == pytest.approx(want)
+        assert got[n] == pytest.approx(want, rel=1e-3)

@@ -14,7 +14,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,26 @@ def gnu_notices(short: str, name: str, work: str, version: str) -> list[str]:
     ]
 
 
+#: Short names that notices give to a licence, the longest first.
+SHORT_NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"],
+    "MIT": ["MIT License", "MIT"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD 2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD 3-Clause"],
+    "ISC": ["ISC License", "ISC"],
+    "0BSD": ["0BSD License", "0BSD"],
+    "Zlib": ["zlib License", "zlib"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0"],
+    **{f"MPL-{n}": [f"Mozilla Public License, version {n}", f"Mozilla Public License {n}", f"MPL {n}"] for n in ("1.0", "1.1", "2.0")},
+    **{f"EPL-{n}": [f"Eclipse Public License, version {n}", f"Eclipse Public License {n}", f"EPL {n}"] for n in ("1.0", "2.0")},
+    **{
+        f"{short}-{n}": [f"GNU {name} Public License, version {n}", f"GNU {name} Public License v{n}", f"{short} version {n}", f"{short} v{n}", f"{short} {n}"]
+        for short, (name, _, versions) in GNU.items()
+        for n in versions
+    },
+}
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
     "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
@@ -120,15 +140,18 @@ TEMPLATES = {
         for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
     },
 }
+for _license, _names in SHORT_NAMES.items():
+    TEMPLATES[_license] += [f"SPDX-License-Identifier: {_license}", *(f"Licensed under {name}." for name in _names)]
+    TEMPLATES[_license] += [f"Licensed under the terms of the {name}." for name in _names]
 #: Words that tell a licence from its relatives: a notice with one more is another licence's.
 RELATIVES = frozenset("lesser library affero sa nd nc sharealike noderivatives noderivs noncommercial endorse".split())
 #: Words that name a licence, without which a notice is not its own.
-NAMES = RELATIVES | frozenset("apache mit bsd 0bsd isc zlib boost unlicense unencumbered cc0 zero mozilla eclipse gpl lgpl agpl".split())
+NAMES = RELATIVES | frozenset("apache mit bsd 0bsd isc zlib boost unlicense unencumbered cc0 zero mozilla mpl eclipse epl gpl lgpl agpl".split())
 MIN_COVERAGE = 0.8
 #: Words near which a notice is sought.
 MARK = re.compile(r"licen[cs]|permission|redistribut|unencumbered", re.IGNORECASE)
-#: Words, and version numbers as one word each, with or without a "v" before them.
-WORD = re.compile(r"v(?=\d)|\d+(?:\.\d+)*(?![^\W_])|[^\W_]+", re.IGNORECASE)
+#: Words, and version numbers as one word each, with or without a "v" before them, also right after "GPL".
+WORD = re.compile(r"v(?=\d)|[al]?gpl(?=v?\d)|\d+(?:\.\d+)*(?![^\W_])|[^\W_]+", re.IGNORECASE)
 
 
 def plain(word: str) -> str:
@@ -141,12 +164,27 @@ def telling(words: list[str]) -> set[str]:
     return {w for before, w in zip(["", *words], words) if w[0].isdigit() or w in NAMES and (w != "library" or before == "gnu")}
 
 
-@lru_cache(maxsize=None)
-def template_words(notice: str) -> tuple[list[str], set[str]]:
-    """The words of a template and those that a text must have to be told from others."""
-    words = [plain(word) for word in WORD.findall(notice)]
-    # The numbers of a list's items are often left out.
-    return words, {w for w in telling(words) if len(words) < 60 or not w.isdigit()}
+class Template(NamedTuple):
+    """The words of a notice, and those that a text must have to be told from others."""
+
+    license: str
+    words: list[str]
+    needed: set[str]
+
+
+def words_of(notice: str) -> list[str]:
+    """The words of a notice as they are compared."""
+    return [plain(word) for word in WORD.findall(notice)]
+
+
+def prepared(templates: dict[str, list[str]]) -> list[Template]:
+    """The notices of all licences, ready to be aligned."""
+    found = []
+    for name, versions in templates.items():
+        for words in map(words_of, versions):
+            # The numbers of a list's items are often left out.
+            found.append(Template(name, words, {w for w in telling(words) if len(words) < 60 or not w.isdigit()}))
+    return found
 
 
 def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -187,8 +225,29 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def notices(text: str, templates: dict[str, list[str]] | None = None) -> list[tuple[str, float, int, int]]:
-    """Name, coverage, start and end of each notice, none overlapping a fuller one."""
+def offered_together(words: list[str], first: int, last: int) -> Iterator[tuple[str, int, int]]:
+    """Licences that a notice joins by "or" or "and", with their first and last word.
+
+    Looks from the notice's ``first`` word to one past its ``last``, and on from there as long as
+    the list of licences goes on.
+    """
+    at = first
+    while at <= min(last + 1, len(words) - 1):
+        if words[at] in ("or", "and"):
+            start = at + 1 + (words[at + 1 : at + 2] == ["the"])
+            before = next(((name, at - len(form), at - 1) for name, form in FORMS if words[max(0, at - len(form)) : at] == form), None)
+            after = next(((name, start, start + len(form) - 1) for name, form in FORMS if words[start : start + len(form)] == form), None)
+            if before and after:
+                yield from (before, after)
+                last = max(last, after[2])
+        at += 1
+
+
+def notices(text: str, templates: list[Template] | None = None) -> list[tuple[str, float, int, int]]:
+    """Name, coverage, start and end of each notice, none overlapping a fuller one.
+
+    Of a notice that offers several licences, each has a row.
+    """
     marks = [mark.start() for mark in MARK.finditer(text)]
     if not marks:
         return []
@@ -197,31 +256,37 @@ def notices(text: str, templates: dict[str, list[str]] | None = None) -> list[tu
     words = [plain(text[a:b]) for a, b in spans]
     everywhere = set(words)
     found = set()
-    for name, versions in (templates or TEMPLATES).items():
-        for version in versions:
-            template, needed = template_words(version)
-            least = MIN_COVERAGE * len(template)
-            if not needed <= everywhere or sum(map(everywhere.__contains__, template)) < least:
+    for name, template, needed in templates or prepared(TEMPLATES):
+        least = MIN_COVERAGE * len(template)
+        if not needed <= everywhere or sum(map(everywhere.__contains__, template)) < least:
+            continue
+        for mark in marks:
+            at = bisect_left(starts, mark)
+            low, high = max(0, at - len(template)), at + len(template)
+            if sum(map(set(words[low:high]).__contains__, template)) < least:
+                continue
+            pairs = align(template, words[low:high])
+            # Partners that lie apart from the rest belong to other sentences.
+            while pairs and pairs[-1][1] - pairs[0][1] >= 1.5 * len(template):
+                pairs = pairs[1:] if pairs[1][1] - pairs[0][1] > pairs[-1][1] - pairs[-2][1] else pairs[:-1]
+            if len(pairs) < least or not needed <= telling([template[n] for n, _ in pairs]):
                 continue
-            for mark in marks:
-                at = bisect_left(starts, mark)
-                low, high = max(0, at - len(template)), at + len(template)
-                if sum(map(set(words[low:high]).__contains__, template)) < least:
-                    continue
-                pairs = align(template, words[low:high])
-                # Partners that lie apart from the rest belong to other sentences.
-                while pairs and pairs[-1][1] - pairs[0][1] >= 1.5 * len(template):
-                    pairs = pairs[1:] if pairs[1][1] - pairs[0][1] > pairs[-1][1] - pairs[-2][1] else pairs[:-1]
-                if len(pairs) < least or not needed <= telling([template[n] for n, _ in pairs]):
-                    continue
-                first, last = low + pairs[0][1], low + pairs[-1][1]
-                if telling(words[first : last + 1]) & RELATIVES <= needed:
-                    found.add((len(pairs), len(pairs) / len(template), name, spans[first][0], spans[last][1]))
+            first, last = low + pairs[0][1], low + pairs[-1][1]
+            if telling(words[first : last + 1]) & RELATIVES <= needed:
+                found.add((len(pairs), len(pairs) / len(template), name, first, last))
     kept: list[tuple[str, float, int, int]] = []
-    for _, coverage, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
-        if all(end <= other[2] or start >= other[3] for other in kept):
-            kept.append((name, coverage, start, end))
-    return sorted(kept, key=lambda notice: notice[2])
+    for _, coverage, name, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
+        if all(last < other[2] or first > other[3] for other in kept):
+            kept.append((name, coverage, first, last))
+    for _, _, first, last in kept[:]:
+        for name, start, end in offered_together(words, first, last):
+            if all(name != other[0] or end < other[2] or start > other[3] for other in kept):
+                kept.append((name, 1.0, start, end))
+    return sorted(((name, coverage, spans[first][0], spans[last][1]) for name, coverage, first, last in kept), key=lambda notice: notice[2:])
+
+
+#: The words of each short name, the longest first.
+FORMS = sorted(((name, words_of(form)) for name, forms in SHORT_NAMES.items() for form in forms), key=lambda form: -len(form[1]))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -231,8 +296,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        templates = prepared(TEMPLATES)
         for batch in batches:
-            rows = [(n, *notice) for n, text in enumerate(texts_of(batch)) for notice in notices(text)]
+            rows = [(n, *notice) for n, text in enumerate(texts_of(batch)) for notice in notices(text, templates)]
             if rows:
                 at, *columns = map(pa.array, zip(*rows))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(at), *columns], ["doc_id", "license", "coverage", "start", "end"])

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.numbering import numbered
 from quarry.llm.tables import read, texts_of
-from quarry.llm.word_tokens import word_tokenizer
+from quarry.llm.word_tokens import WordTokenizer
 from quarry.session import stored
 
 SEQUENCE_TOKENS = 4096
@@ -135,7 +135,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     """``doc_id`` and one row for each piece of at most ``capacity`` tokens, with its checksum."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(tokenizer).encode
+        encode = WordTokenizer(tokenizer).encode
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []

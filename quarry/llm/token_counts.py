@@ -12,7 +12,6 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import tiktoken
@@ -29,7 +28,6 @@ PIECE = 160
 CUT = re.compile(r"(?<=\S) (?=[a-zA-Z])")
 
 
-@lru_cache(maxsize=2)
 def encoding(path: str) -> tiktoken.Encoding:
     """The tokenizer of a rank file."""
     with open(path, "rb") as file:

@@ -19,6 +19,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,12 +217,13 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels every score is 0.
     """
     starts, examples = fit(docs, labels)
-    shared = docs.sparkSession.sparkContext.broadcast(examples)
+    # Sent with the code of its class, which the workers may lack.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(examples))
     columns = [c for c in docs.columns if c not in ("toxicity", "toxic_evidence")]
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, vote = Terms(starts), lru_cache(maxsize=100_000)(shared.value.score)
+        terms, vote = Terms(starts), lru_cache(maxsize=100_000)(cloudpickle.loads(shared.value).score)
         for batch in batches:
             found = [vote(terms.counts(text)) for text in texts_of(batch)]
             scores = pa.array([value for value, _ in found], pa.float64())

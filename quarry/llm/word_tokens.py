@@ -8,7 +8,6 @@ worker that remembers words has little left to encode.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -67,9 +66,3 @@ class WordTokenizer:
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
         return b"".join(map(self.ids.__getitem__, text.split()))
-
-
-@lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this worker for a file."""
-    return WordTokenizer(path)

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import licenses, mixing, packing, repeated_text, simhash, token_counts
-from quarry.llm.word_tokens import word_tokenizer
+from quarry.llm.word_tokens import WordTokenizer
 
 ODD = [None, "", " ", "Don't stop\x1cnow", "Ünïcödé ’quotes’ x² 12½ _a_b", "<|endoftext|> end", "ﬁne İstanbul", "a" * 9000]
 
 
 def test_word_tokens_equal_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
-    plain, encode = Tokenizer.from_file(path), word_tokenizer(path).encode
+    plain, encode = Tokenizer.from_file(path), WordTokenizer(path).encode
     for text in filter(None, [*ODD, "It's!'s __x Γειά σου ΣΑΣ 中文 text́"]):
         ids = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encode(text), "<u4").tolist() == ids
@@ -26,7 +26,7 @@ def test_word_tokens_equal_the_tokenizer():
 
 def test_every_character_has_the_ids_of_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
-    plain, encode = Tokenizer.from_file(path), word_tokenizer(path).encode
+    plain, encode = Tokenizer.from_file(path), WordTokenizer(path).encode
     texts = [f"Ab{chr(point)}c {chr(point)}" for point in range(0x3000)]
     wanted = [encoding.ids for encoding in plain.encode_batch(texts, add_special_tokens=False)]
     assert [text for text, ids in zip(texts, wanted) if np.frombuffer(encode(text), "<u4").tolist() != ids] == []
@@ -157,6 +157,38 @@ def test_related_licences_are_told_apart(notice, name):
     assert [found[0] for found in licenses.notices(f"Prose before. {notice} Prose after.")] == [name] * bool(name)
 
 
+@pytest.mark.parametrize(
+    ("notice", "names"),
+    [
+        ("SPDX-License-Identifier: MIT", ["MIT"]),
+        ("SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+        ("This project is licensed under the terms of the MIT license.", ["MIT"]),
+        ("Licensed under the GPLv3.", ["GPL-3.0"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("Dual licensed under MIT and Apache 2.0.", ["Apache-2.0", "MIT"]),
+        ("Licensed under the Apache License, Version 2.0, by people at MIT.", ["Apache-2.0"]),
+    ],
+)
+def test_everyday_notices_are_found(notice, names):
+    assert sorted(found[0] for found in licenses.notices(f"Prose before. {notice} Prose after.")) == names
+
+
+def test_alignment_equals_an_exhaustive_search():
+    draw = random.Random(4)
+    for distinct in (True, False):
+        for _ in range(200):
+            a, b = (draw.sample(range(14), 10) if distinct else draw.choices(range(8), k=10) for _ in range(2))
+            longest = [[0] * 11 for _ in range(11)]
+            for i in range(10):
+                for j in range(10):
+                    longest[i + 1][j + 1] = longest[i][j] + 1 if a[i] == b[j] else max(longest[i][j + 1], longest[i + 1][j])
+            pairs = licenses.align(a, b)
+            assert all(a[i] == b[j] for i, j in pairs) and all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+            # Words that repeat are no anchors, so a longer alignment may exist only then.
+            assert len(pairs) == longest[10][10] if distinct else len(pairs) <= longest[10][10]
+
+
 def test_documents_with_null_or_shared_ids_stay(spark):
     draw = random.Random(6)
     texts = [" ".join(f"w{draw.randrange(5000)}" for _ in range(80)) for _ in range(12)]

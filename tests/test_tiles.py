@@ -6,10 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from quarry.operators import nearest
+from quarry.operators import cooccurrence, nearest, tiles
 from quarry.operators import neighbourhood as nb
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Blocks so small that users meet in many tiles and strips."""
+    for name, value in {"ROW_LISTS": 7, "COLUMN_LISTS": 11, "STRIP_PAIRS": 30}.items():
+        monkeypatch.setattr(tiles, name, value)
+
+
 def made_ratings(spark, users=60):
     """Made-up ratings: everyone rated movie 0, and several others by a hash."""
     pairs = spark.range(users).withColumn("item_id", F.explode(F.sequence(F.lit(0), F.lit(40)).cast("array<long>")))
@@ -26,3 +33,16 @@ def test_tiles_return_the_nearest_only(spark):
     found, expected = rows_of(nb.nearest_neighbors(near, 2)), rows_of(everyone)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
+
+
+def test_co_rated_pairs_without_candidates(spark, small_blocks, monkeypatch):
+    def refused(*_):
+        raise AssertionError("pairs of users must not become rows before they are weighed")
+
+    monkeypatch.setattr(cooccurrence, "candidate_pairs", refused)
+    entries = made_ratings(spark).select("user_id", "item_id")
+    titles = entries.select("item_id", F.concat(F.lit("T"), F.col("item_id") % 7).alias("title")).distinct()
+    found = {row[:2]: row[2:] for row in cooccurrence.co_rated_pairs(entries, titles, 4).collect()}
+    both = entries.alias("a").join(entries.alias("b"), "item_id").where("a.user_id < b.user_id").join(titles, "item_id")
+    groups = both.groupBy("a.user_id", "b.user_id").agg(F.count("*"), F.array_sort(F.collect_set("title"))).where("`count(1)` > 4")
+    assert found == {row[:2]: row[2:] for row in groups.collect()} and found

@@ -24,6 +24,20 @@ def made_ratings(spark, users=60):
     return kept.selectExpr("id as user_id", "item_id", "cast(1 + pmod(hash(id, item_id), 5) as double) as rating")
 
 
+def rows_after_tiles(df) -> str:
+    """The steps of a plan that follow the comparison in tiles."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan
+    return plan[: plan.index("MapInArrow")]
+
+
+def test_pairs_are_not_shuffled(spark, small_blocks):
+    ratings = made_ratings(spark)
+    found = nb.llr_user_similarity(ratings)
+    assert "Exchange" not in rows_after_tiles(found)
+    assert found.count() == 60 * 59
+
+
 def test_tiles_return_the_nearest_only(spark):
     profiles = made_ratings(spark, 300).select("user_id", "item_id")
     items = profiles.select("user_id").distinct().withColumn("m", F.lit(41))

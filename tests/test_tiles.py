@@ -49,6 +49,23 @@ def test_tiles_return_the_nearest_only(spark):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
 
 
+@pytest.mark.parametrize("block", [1 << 21, 100])
+def test_estimates_in_tiles_match_a_join(spark, small_blocks, monkeypatch, block):
+    monkeypatch.setattr(nb, "BLOCK_RATINGS", block)
+    ratings = made_ratings(spark)
+    near = nb.nearest_neighbors(nb.llr_user_similarity(ratings, 5), 5)
+    joined = near.join(ratings.withColumnRenamed("user_id", "other_id"), "other_id").groupBy("user_id", "item_id")
+    means = joined.agg((F.sum(F.expr("similarity * rating")) / F.sum("similarity")).alias("estimate"), F.count("*").alias("n")).where("n > 1")
+    expected = {row[:2]: row[2] for row in means.collect()}
+    rated = {row[:2] for row in ratings.collect()}
+    targets = ratings.where("item_id % 3 = 0")
+    found = {row[:2]: row[2] for row in nb.estimate_preferences(near, ratings, targets).collect()}
+    assert found == pytest.approx({pair: value for pair, value in expected.items() if pair in rated and pair[1] % 3 == 0})
+    unseen = {row[:2]: row[2] for row in nb.recommend_top_n(near, ratings, 50).select("user_id", "item_id", "estimate").collect()}
+    assert unseen == pytest.approx({pair: value for pair, value in expected.items() if pair not in rated})
+    assert nb.recommend_top_n(near, ratings, 1).count() == len({user for user, _ in unseen})
+
+
 def test_co_rated_pairs_without_candidates(spark, small_blocks, monkeypatch):
     def refused(*_):
         raise AssertionError("pairs of users must not become rows before they are weighed")

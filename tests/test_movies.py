@@ -87,3 +87,8 @@ def test_one_repeated_entry_keeps_the_pruning(spark):
     titles = spark.createDataFrame([(1, "A")], "item_id long, title string")
     items = cooccurrence.weighted_items(users.unionByName(again), titles)
     assert cooccurrence.candidate_pairs(items, 50).count() == 299
+
+
+def test_sorting_and_writing_read_stored_pairs(spark, sf_dir):
+    steps = plan.co_rated_pairs(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in steps and "Exchange" not in steps

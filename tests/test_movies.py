@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from quarry.operators import cooccurrence
+from quarry.operators import cooccurrence, grouping
 from pyspark.sql import functions as F
 from conftest import assert_same, duck, rows_of
 from quarry.operators.cooccurrence import co_rated_pairs
@@ -92,3 +92,17 @@ def test_one_repeated_entry_keeps_the_pruning(spark):
 def test_sorting_and_writing_read_stored_pairs(spark, sf_dir):
     steps = plan.co_rated_pairs(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in steps and "Exchange" not in steps
+
+
+def test_sorted_pairs_are_not_copied(spark, sf_dir):
+    numbered = plan.global_sort(spark, sf_dir)
+    steps = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in steps and steps.count("Exchange") == 1
+    assert [row.seq for row in numbered.collect()] == list(range(1, numbered.count() + 1))
+
+
+@pytest.mark.parametrize("size", [0, 1, 1000])
+def test_sorted_rows_are_numbered_in_order(spark, size):
+    rows = spark.range(size).select((F.col("id") % 3).alias("n"), (F.col("id") * 7919 % 1009).alias("a"))
+    got = [(r.n, r.a, r.seq) for r in grouping.sorted_and_numbered(rows, [-F.col("n"), F.col("a")]).collect()]
+    assert got == [(n, a, seq) for seq, (n, a) in enumerate(sorted(((r.n, r.a) for r in rows.collect()), key=lambda r: (-r[0], r[1])), 1)]

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import time
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
 from quarry.operators import cooccurrence, nearest, tiles
 from quarry.operators import neighbourhood as nb
+from quarry.session import stored
 
 
 @pytest.fixture
@@ -77,3 +81,18 @@ def test_co_rated_pairs_without_candidates(spark, small_blocks, monkeypatch):
     both = entries.alias("a").join(entries.alias("b"), "item_id").where("a.user_id < b.user_id").join(titles, "item_id")
     groups = both.groupBy("a.user_id", "b.user_id").agg(F.count("*"), F.array_sort(F.collect_set("title"))).where("`count(1)` > 4")
     assert found == {row[:2]: row[2:] for row in groups.collect()} and found
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    rows = stored(spark.range(1000).repartition(3, "id"), "spread")
+    for _ in range(50):
+        if not (left := shuffled() - before):
+            break
+        time.sleep(0.1)
+    assert not left and rows.count() == 1000

@@ -131,11 +131,15 @@ def similar_texts(marked: DataFrame, min_likeness: float = MIN_LIKENESS) -> Data
     smallest ``doc_id`` that pairs of at least ``min_likeness`` reach. Pairs are
     sought among equal bands of eight digits that lie far apart in the fingerprint.
     """
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = stored(first.withColumn("number", F.xxhash64("fingerprint")), "distinct-fingerprints")
     digits = [F.concat(*(F.substring("fingerprint", 1 + band + BANDS * n, 1) for n in range(SLOTS // BANDS))) for band in range(BANDS)]
-    postings = distinct.select("fingerprint", F.posexplode(F.array(*digits)).alias("band", "digits"))
-    groups = ["band", "digits", "low", "high"]
-    met = meeting_groups(postings, groups[:2], "fingerprint", BLOCK_ROWS).select(*groups, "fingerprint")
+    bands = [F.conv(eight, 16, 10).cast("long") + F.lit(band << 32) for band, eight in enumerate(digits)]
+    # most bands are met by one fingerprint only, so postings hold its number, and the few that are left get it back
+    postings = distinct.select("number", F.explode(F.array(*bands)).alias("band"))
+    groups = ["band", "low", "high"]
+    met = meeting_groups(postings, ["band"], "number", BLOCK_ROWS).select(*groups, "number")
+    met = met.join(distinct.select("number", "fingerprint"), "number").drop("number")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups_of(batches, groups):
@@ -158,7 +162,7 @@ def similar_texts(marked: DataFrame, min_likeness: float = MIN_LIKENESS) -> Data
 
     links = met.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(run, "a string, b string")
     roots = components(links).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    rooted = distinct.drop("number").join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return marked.join(rooted.join(least, "component").select("fingerprint", "component_id"), "fingerprint")
 
@@ -181,7 +185,7 @@ def compare_versions(docs: DataFrame, versions: DataFrame) -> DataFrame:
     smallest fingerprint stands for it.
     """
     own = stored(fingerprints(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint")), "fingerprints")
-    edited = fingerprints(versions).withColumnRenamed("fingerprint", "edited_fingerprint")
+    edited = stored(fingerprints(versions).withColumnRenamed("fingerprint", "edited_fingerprint"), "edited-fingerprints")
     other = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     # ids may be null, and such documents are compared too
     same = own.withColumnRenamed("doc_id", "own_id")

@@ -115,6 +115,19 @@ def test_edit_fingerprints_follow_edits(spark):
     assert groups == {**{n: n for n in range(30)}, 30: 2, 31: 31, 32: 31}
 
 
+def test_fingerprints_are_not_sent_with_every_band(spark, monkeypatch):
+    sent, meeting_groups = [], edit_fingerprints.meeting_groups
+
+    def noted(postings, *others):
+        sent.append(dict(postings.dtypes))
+        return meeting_groups(postings, *others)
+
+    monkeypatch.setattr(edit_fingerprints, "meeting_groups", noted)
+    marked = edit_fingerprints.fingerprints(spark.createDataFrame([(1, "one text"), (2, "one text!")], "doc_id long, text string"))
+    edit_fingerprints.similar_texts(marked)
+    assert sent == [{"number": "bigint", "band": "bigint"}]
+
+
 def test_versions_of_documents_without_id_are_compared(spark):
     docs = spark.createDataFrame([(1, "one text"), (None, "another text"), (2, None)], "doc_id long, text string")
     versions = spark.createDataFrame([(1, None, "one text"), (None, 2, "another text"), (2, 1, "")], "doc_id long, next_id long, text string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +97,15 @@ def test_stored_tables_leave_no_shuffle_files(spark):
             break
         time.sleep(0.1)
     assert not left and rows.count() == 1000
+
+
+def test_lists_for_the_same_tiles_are_sent_packed():
+    users = 400
+    lists = {
+        "key": pa.array(range(users)), "ids": pa.array([list(range(user, user + 50)) for user in range(users)]),
+        "values": pa.array([[1.0] * 50] * users), "names": pa.array([None] * users, pa.list_(pa.string())),
+    }
+    batch = pa.RecordBatch.from_pydict({"tiles": pa.array([[user % 2, user % 2 + 2] for user in range(users)], pa.list_(pa.int32())), **lists})
+    rows = pa.Table.from_batches(list(tiles.packed(iter([batch]))))
+    assert rows["tiles"].to_pylist() == [[0, 2], [1, 3]] and rows.nbytes < batch.nbytes / 4
+    assert tiles.unpacked(rows["lists"]).sort_by("key").to_pydict() == pa.table(lists).to_pydict()

@@ -71,6 +71,25 @@ def test_estimates_in_tiles_match_a_join(spark, small_blocks, monkeypatch, block
     assert nb.recommend_top_n(near, ratings, 1).count() == len({user for user, _ in unseen})
 
 
+def test_large_grids_are_gone_through_in_turns(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(tiles, "COLUMN_LISTS", 30)
+    monkeypatch.setattr(nb, "BLOCK_RATINGS", 400)
+    ratings, on_tiles, turns = made_ratings(spark), tiles.on_tiles, []
+
+    def results():
+        near = stored(nb.nearest_neighbors(nb.llr_user_similarity(ratings, 5), 5), "near")
+        return rows_of(near), rows_of(nb.estimate_preferences(near, ratings, ratings)), rows_of(nb.recommend_top_n(near, ratings, 3))
+
+    expected = results()
+    monkeypatch.setattr(tiles, "FEW_ENTRIES", 0)
+    monkeypatch.setattr(tiles, "on_tiles", lambda *args: turns.append((args[1], args[4])) or on_tiles(*args))
+    for found, rows in zip(results(), expected, strict=True):
+        assert [row[:3] for row in found] == [pytest.approx(row[:3]) for row in rows] and found
+    cores = spark.sparkContext.defaultParallelism
+    assert all(len(only) < cores + grid.columns for grid, only in turns)
+    assert sum(len(only) for _, only in turns) == sum(grid.rows * grid.columns for grid, only in turns if only.start == 0)
+
+
 def test_co_rated_pairs_without_candidates(spark, small_blocks, monkeypatch):
     def refused(*_):
         raise AssertionError("pairs of users must not become rows before they are weighed")
@@ -109,3 +128,15 @@ def test_lists_for_the_same_tiles_are_sent_packed():
     rows = pa.Table.from_batches(list(tiles.packed(iter([batch]))))
     assert rows["tiles"].to_pylist() == [[0, 2], [1, 3]] and rows.nbytes < batch.nbytes / 4
     assert tiles.unpacked(rows["lists"]).sort_by("key").to_pydict() == pa.table(lists).to_pydict()
+
+
+def test_sorted_lists_take_little_room():
+    users, step = 500, 1 << 10
+    ids = [[1 << 40 | (item * step + (user * 7919 + item * item * 31) % step) for item in range(100)] for user in range(users)]
+    batch = pa.RecordBatch.from_pydict({
+        "tiles": pa.array([[0]] * users, pa.list_(pa.int32())), "key": pa.array(range(users)), "ids": pa.array(ids),
+        "values": pa.array([[1.0] * 100] * users), "names": pa.array([None] * users, pa.list_(pa.string())),
+    })
+    (sent,) = tiles.packed(iter([batch]))
+    assert tiles.unpacked(pa.chunked_array([sent["lists"]]))["ids"].to_pylist() == ids
+    assert len(sent["lists"][0].as_py()) < 2 * users * 100

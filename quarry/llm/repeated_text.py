op8_suffix_array_dedup: index only segments that share enough around their key

Symptom: Finding repeated passages took 1691 CPU seconds per GB of documents (JVM 212, Python 1469, GC 8), and 164 s for 0.51 GB.
Evidence: 635 of the tasks' seconds went into the suffix index. In a sample of the segments it sorted, about six in ten have no string of 200 bytes in common with another; they only share the 32 bytes of their key.
Fix: A common string of 200 bytes also covers one of eight stretches of 179 bytes around the key. Segments that share none of these with another segment are left out before the index is built. The index and what it reports stay the same.
Effect: at 0.6 GB of input CPU 1558 -> 941 s, shuffle 3.16 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 120 -> 41 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 16855 -> 7393 s, shuffle 33.75 -> 33.75 GB, spill 0.00 -> 0.00 GB, read 31.27 -> 31.27 GB, longest task 215 -> 62 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 835 -> 687 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -4,7 +4,8 @@ Every string of 200 bytes has a key: the smallest hash among its 32-byte substri
 Neighbouring strings mostly take it from the same place, so texts fall into segments
 of one key, and equal strings lie in segments of equal keys. Keys seen once are done with. Segments
 that are wholly equal are repeats as they stand. The others of a key meet in one
-task, which builds a Burrows-Wheeler transform of them and keeps its runs: where a
+task. It leaves out those that share too little around the key for a repeat, builds a
+Burrows-Wheeler transform of the rest and keeps its runs: where a
 run starts or ends, the match with the neighbouring suffix is measured. Between
 these samples a match only loses its first byte from one position to the next, so
 they give the longest match at every position, and those of 200 bytes or more
@@ -14,6 +15,7 @@ are marked.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,8 @@ CROWDED = 4096
 #: Most segments of a key in one block, and the least that a task indexes at a time.
 BLOCK_ROWS = 4096
 INDEX_ROWS = 1024
+#: Bytes from one stretch around a key to the next; a stretch is as much shorter than a repeat.
+STRETCH_STEP = (MIN_BYTES - KEY_BYTES) // 8
 
 _LETTERS = np.random.default_rng(8).integers(0, 1 << 63, (2, 256), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -51,13 +55,7 @@ def cut(data: bytes, order: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray
         step = PART_BYTES - MIN_BYTES + 1
         parts = [(at, *cut(data[at : at + PART_BYTES], order)) for at in range(0, len(data) - MIN_BYTES + 1, step)]
         return tuple(np.concatenate(side) for side in zip(*((a + at, b + at, keys) for at, a, b, keys in parts)))
-    hashes = _LETTERS[order][np.frombuffer(data, np.uint8)]
-    size = 1
-    while size < KEY_BYTES:
-        hashes = (hashes[:-size] * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[:-size] >> np.uint64(29)) ^ hashes[size:]
-        size *= 2
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
-    hashes ^= hashes >> np.uint64(32)
+    hashes = _hashes(data, order)
     # The smallest hash and, in the low bits, its first place.
     least = (hashes & ~np.uint64(PART_BYTES - 1)) | np.arange(len(hashes), dtype=np.uint64)
     window, size = MIN_BYTES - KEY_BYTES + 1, 1
@@ -71,6 +69,42 @@ def cut(data: bytes, order: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return starts, ends, hashes[least[starts] & np.uint64(PART_BYTES - 1)]
 
 
+def _hashes(data: bytes, order: int = 0) -> np.ndarray:
+    """A hash of the 32 bytes from each place on."""
+    hashes = _LETTERS[order][np.frombuffer(data, np.uint8)]
+    size = 1
+    while size < KEY_BYTES:
+        hashes = (hashes[:-size] * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[:-size] >> np.uint64(29)) ^ hashes[size:]
+        size *= 2
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def may_match(segments: list[bytes], keys: np.ndarray) -> np.ndarray:
+    """Which segments can have a string of 200 bytes in common with another one of their key.
+
+    Most segments of a key share little more than its 32 bytes, and need no index. A common
+    string holds these bytes at the same place in both segments. Wherever that is, it also
+    holds one of eight stretches of 179 bytes around them, so others than those that share a
+    stretch are out.
+    """
+    sizes = np.array([len(segment) for segment in segments])
+    owner = np.repeat(np.arange(len(segments)), sizes)
+    hashes = _hashes(b"".join(segments))
+    found = np.flatnonzero(hashes == keys.view(np.uint64)[owner[: len(hashes)]])
+    # The key was taken from the first place that has its hash.
+    _, first = np.unique(owner[found], return_index=True)
+    places = (found[first] - (np.cumsum(sizes) - sizes)).tolist()
+    kept = np.zeros(len(segments), bool)
+    size = MIN_BYTES - STRETCH_STEP
+    for before in range(0, MIN_BYTES - KEY_BYTES, STRETCH_STEP):
+        stretches = [segment[max(place - before, 0) : place - before + size] for segment, place in zip(segments, places)]
+        times = Counter(stretches)
+        kept |= [len(stretch) == size and times[stretch] > 1 for stretch in stretches]
+    return kept
+
+
 def long_matches(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Segment numbers, starts and lengths of matches of at least 200 bytes between the segments.
 
@@ -215,6 +249,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             # A segment of a key with several blocks may have come more than once.
             _, once = np.unique(table.column("member").to_numpy(), return_index=True)
             table = table.take(pa.array(once))
+            table = table.filter(pa.array(may_match(table.column("segment").to_pylist(), table.column("key").to_numpy())))
+            if not table.num_rows:
+                continue
             numbers, starts, sizes = long_matches(table.column("segment").to_pylist())
             single = table.column("single").to_numpy()[numbers]
             numbers, starts, sizes = numbers[single], starts[single], sizes[single]

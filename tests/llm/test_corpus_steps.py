@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -114,6 +115,28 @@ def test_repeated_passages_are_cut_to_the_byte(spark, monkeypatch):
     assert [cut[n] for n in range(len(texts))] == [None if t is None else w.decode(errors="ignore") for t, w in zip(texts, want)]
 
 
+def test_only_segments_that_share_enough_around_their_key_are_indexed():
+    draw = random.Random(3)
+    some = lambda k: bytes(draw.choices(b"abcdefgh", k=k))
+    common, segments, keys = some(500), [], []
+    for shared in (60, 150, 178, 200, 230, 320, 368):
+        for _ in range(40):
+            at = draw.randrange(len(common) - shared)
+            for text in (some(250) + common[at : at + shared] + some(250), some(250) + common[at : at + shared] + some(250)):
+                for start, end, key in zip(*repeated_text.cut(text)):
+                    segments.append(text[start:end])
+                    keys.append(key)
+    segments, firsts = map(list, zip(*dict(zip(segments, keys)).items()))
+    keys = np.array(firsts, np.uint64)
+    kept = repeated_text.may_match(segments, keys.view(np.int64))
+    strings = [{(key, segment[n : n + 200]) for n in range(len(segment) - 199)} for segment, key in zip(segments, firsts)]
+    times = Counter(string for own in strings for string in own)
+    repeated = np.array([any(times[string] > 1 for string in own) for own in strings])
+    of_shared_keys = np.array([Counter(firsts)[key] > 1 for key in firsts])
+    assert repeated.any() and kept[repeated].all()
+    assert (kept & ~repeated).sum() < (of_shared_keys & ~repeated).sum() / 2
+
+
 def test_token_counts_follow_edits():
     tokens = token_counts.encoding(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS))
     draw = random.Random(4)

latest_accesses_stream: pick the latest requests with built-in functions

Symptom: Over a log of 30,000 lines the stream took 1480 CPU seconds per GB (JVM 364, Python 1081, GC 27).
Evidence: Nearly all of the tasks' time (20 s) went into one stage, which called Python and built several pandas tables for every client address of a micro-batch. All lines were shuffled to it.
Fix: Each micro-batch is cut down to the latest requests of every address by a window with a limit, already before the shuffle, and these rows are appended. The current answer is picked from them. Rows that a replayed micro-batch writes again count once. Results are kept in a new subfolder with a progress folder of its own, so a stream that is continued from a folder of an earlier version reads its source again from the start.
Effect: at 1 GB of input CPU 874 -> 154 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 42 -> 103 MB; at 6 GB of input CPU 4995 -> 349 s, shuffle 0.48 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.92 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1219 -> 176 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 42 -> 103 MB.

@@ -35,10 +35,10 @@ def most_frequent(counts: DataFrame, keys: Sequence[str], value: str, count: str
     )
 
 
-def top_k_per_group(df: DataFrame, keys: Sequence[str], order: OrderSpec, k: int, pos: str = "pos") -> DataFrame:
+def top_k_per_group(df: DataFrame, keys: Sequence[str], order: OrderSpec, k: int | Column, pos: str = "pos") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered ``pos`` from 1.
 
-    ``row_number`` with a filter on it is planned with a partial group limit on
+    If ``k`` is a number, ``row_number`` with a filter on it is planned with a partial group limit on
     each map task, so at most ``k`` rows per group and task cross the shuffle:
     a hot group costs no more than any other.
     """

@@ -1,58 +1,25 @@
 """The three latest requests per client address, maintained while log lines stream in.
 
-Each address keeps its current top three (instant descending, then time text
-ascending) in the state of ``applyInPandasWithState``: state per address is
-bounded by three entries whatever the traffic, and no watermark is used, so a
-line that arrives days late still takes its place. A group's rows are handed
-over in Arrow chunks and merged chunk by chunk. Every update is appended with
-a per-address version; the current answer is each address's latest version.
-Unreadable lines are quarantined by a second query over the same source.
+Each micro-batch appends the latest requests (instant descending, then time text
+ascending) that every address has in it, three at most. Only these can be among the
+three latest of all, so the current answer is picked from what has been appended. No
+watermark is used: a line that arrives days late still takes its place. A replayed
+micro-batch appends the same rows again, which count once. Unreadable lines are
+quarantined by a second query over the same source.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quarry.session import path_exists, ship_with_tasks
+from quarry.operators.grouping import top_k_per_group
+from quarry.session import path_exists
 from quarry.sources.access_log import parse_access_lines
 
 K = 3
-STATE_SCHEMA = "version long, ts_us array<long>, ts_text array<string>"
-OUTPUT_SCHEMA = "ip string, version long, pos int, ts_us long, ts_text string"
-
-
-def _top(frame: pd.DataFrame, k: int) -> pd.DataFrame:
-    return frame.sort_values(["ts_us", "ts_text"], ascending=[False, True], kind="mergesort").head(k)
-
-
-def _keep_latest(k: int):
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            version, ts_us, ts_text = state.get
-            best = pd.DataFrame({"ts_us": list(ts_us), "ts_text": list(ts_text)})
-        else:
-            version, best = 0, pd.DataFrame({"ts_us": pd.Series(dtype="int64"), "ts_text": pd.Series(dtype="object")})
-        for chunk in chunks:
-            best = _top(pd.concat([best, chunk[["ts_us", "ts_text"]]], ignore_index=True), k)
-        version += 1
-        state.update((version, [int(x) for x in best["ts_us"]], [str(x) for x in best["ts_text"]]))
-        yield pd.DataFrame(
-            {
-                "ip": key[0],
-                "version": version,
-                "pos": list(range(1, len(best) + 1)),
-                "ts_us": best["ts_us"].astype("int64").values,
-                "ts_text": best["ts_text"].values,
-            }
-        )
-
-    return update
+SINK_SCHEMA = "ip string, batch_id long, pos int, k int, ts_us long, ts_text string"
 
 
 def start_latest_accesses(
@@ -61,28 +28,32 @@ def start_latest_accesses(
     """Start the latest-requests stream and the quarantine stream; returns both queries."""
     parsed = parse_access_lines(lines)
     good = parsed.where("ok").select("ip", F.unix_micros("ts").alias("ts_us"), "ts_text")
-    latest = good.groupBy("ip").applyInPandasWithState(
-        _keep_latest(k), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    rejects = parsed.where(~F.col("ok")).select("file_name", "line_no", "line")
 
-    def started(df: DataFrame, name: str, out: str) -> StreamingQuery:
-        w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint_dir}/{name}")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start(out)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        latest = top_k_per_group(batch, ["ip"], [F.desc("ts_us"), "ts_text"], k)
+        columns = ("ip", F.lit(batch_id).cast("long").alias("batch_id"), "pos", F.lit(k).alias("k"), "ts_us", "ts_text")
+        latest.select(*columns).write.mode("append").parquet(_batches(sink_dir))
+
+    def started(writer: DataStreamWriter, name: str) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{checkpoint_dir}/{name}")
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+    return [
+        started(good.writeStream.foreachBatch(append), "latest-by-batch"),
+        started(rejects.writeStream.format("parquet").option("path", rejects_dir), "rejects"),
+    ]
 
-    rejects = parsed.where(~F.col("ok")).select("file_name", "line_no", "line")
-    return [started(latest, "latest", sink_dir), started(rejects, "rejects", rejects_dir)]
+
+def _batches(sink_dir: str) -> str:
+    return f"{sink_dir}/batches"
 
 
 def current_latest_accesses(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Each address's current latest requests: ``(ip, pos, ts, ts_text)``."""
-    if not path_exists(spark, sink_dir):
+    if not path_exists(spark, _batches(sink_dir)):
         return spark.createDataFrame([], "ip string, pos int, ts timestamp, ts_text string")
-    rows = spark.read.schema(OUTPUT_SCHEMA).parquet(sink_dir)
-    newest = rows.groupBy("ip").agg(F.max("version").alias("version"))
-    return rows.join(newest, ["ip", "version"]).select(
-        "ip", "pos", F.timestamp_micros("ts_us").alias("ts"), "ts_text"
-    )
-
-
-ship_with_tasks(__name__)
+    # Dealt by address first, so that dropping copies and picking the latest need one shuffle.
+    rows = spark.read.schema(SINK_SCHEMA).parquet(_batches(sink_dir)).repartition("ip").distinct()
+    latest = top_k_per_group(rows, ["ip"], [F.desc("ts_us"), "ts_text"], F.col("k"))
+    return latest.select("ip", "pos", F.timestamp_micros("ts_us").alias("ts"), "ts_text")

@@ -73,3 +73,25 @@ def test_latest_accesses_stream_with_late_files_and_restart(spark, sf_dir, tmp_p
     want = rows_of(access_plan.latest_of(access_plan.src.scan_access_log(table)))
     assert rows_of(access_stream.current_latest_accesses(spark, sink)) == want
     assert spark.read.parquet(rejects).count() == access_plan.src.access_log_rejects(table).count()
+
+
+def test_latest_accesses_count_copies_once_for_each_line_and_replays_not_at_all(spark, tmp_path):
+    # Made up for the test: equal requests, equal instants written in two ways, a late line and unreadable ones.
+    times = ["02/Jan/2024:10:00:00 +0000"] * 2 + ["02/Jan/2024:11:00:00 +0100", "01/Jan/2024:09:00:00 +0000", "no time"]
+    lines = [(f"10.0.0.{host} - - [{time}] x", file) for file in "ab" for host in (1, 2) for time in times[: 2 * host + 1]]
+    lines += [("10.0.0.3 - - [01/Jan/1500:00:00:00 +0000]", "b"), ("", "a"), (None, "b")]
+    table = spark.createDataFrame([(file, n, line) for n, (line, file) in enumerate(lines)], flight_stream.LINE_SCHEMA)
+    landing = str(tmp_path / "in")
+    land(spark, table, "ab", landing)
+    for k in (3, 5):
+        ck, sink, rejects = (str(tmp_path / f"{name}{k}") for name in ("ck", "latest", "rejects"))
+        source = flight_stream.read_line_stream(spark, landing, max_files_per_trigger=1)
+        queries = access_stream.start_latest_accesses(source, ck, sink, rejects, k)
+        for q in queries:
+            q.awaitTermination()
+        # No address needs a state of its own, nor a call of Python.
+        assert queries[0].lastProgress["stateOperators"] == []
+        want = rows_of(access_plan.latest_of(access_plan.src.scan_access_log(table), k))
+        assert rows_of(access_stream.current_latest_accesses(spark, sink)) == want
+        spark.read.parquet(f"{sink}/batches").where("batch_id = 0").write.mode("append").parquet(f"{sink}/batches")
+        assert rows_of(access_stream.current_latest_accesses(spark, sink)) == want

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import time
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +142,20 @@ def test_sorted_lists_take_little_room():
     (sent,) = tiles.packed(iter([batch]))
     assert tiles.unpacked(pa.chunked_array([sent["lists"]]))["ids"].to_pylist() == ids
     assert len(sent["lists"][0].as_py()) < 2 * users * 100
+
+
+def test_shared_titles_equal_plain_sets():
+    draw = random.Random(5)
+    # Some items have several titles, some titles are those of several items, and one item has none.
+    names = {item: sorted({draw.choice(["é", "b", "Z", "zz", "a b", ""]) + str(item % 7) for _ in range(draw.randint(1, 3))}) for item in range(0, 80, 2)}
+    names[4] = []
+    side = lambda n, ids: [sorted(draw.sample(ids, draw.randint(0, len(ids) // 2))) for _ in range(n)]
+    left, right = side(9, sorted(names)), side(12, list(range(90)))
+    table = lambda own: pa.table({"key": range(len(own)), "ids": pa.array(own, pa.list_(pa.int64())), "values": pa.array([[1.0] * len(ids) for ids in own], pa.list_(pa.float64()))})
+    items = sorted({item for own in left for item in own})
+    titles_of = cooccurrence.shared_titles(
+        tiles.entries_of(table(left)), tiles.entries_of(table(right)), np.array(items), pa.chunked_array([pa.array([names[item] for item in items], pa.list_(pa.string()))])
+    )
+    pairs = [(row, column) for row in range(9) for column in range(12) if draw.random() < 0.7]
+    want = [sorted({title for item in {*left[row]} & {*right[column]} for title in names[item]}) for row, column in pairs]
+    assert titles_of(*map(np.array, zip(*pairs))).to_pylist() == want
